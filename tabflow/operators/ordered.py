@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 
 from tabflow.functions.columns import finite_or_null
 
-DEFAULT_ROWS_PER_RANGE = 2_000_000
-MIN_RANGES = 16
+DEFAULT_ROWS_PER_RANGE = 1_000_000
+MIN_RANGES = 1
 MAX_RANGES = 100_000
 
 
@@ -69,16 +69,20 @@ def bucketize(df: DataFrame, splits: Mapping[str, list[float]], suffix: str = "_
     prepared = df
     for c in columns:
         prepared = prepared.withColumn(c, finite_or_null(F.col(c).cast("double")))
-    outputs = [f"{c}{suffix}" for c in columns]
-    bucketizer = Bucketizer(
-        splitsArray=[splits[c] for c in columns],
-        inputCols=columns,
-        outputCols=outputs,
-        handleInvalid="keep",
-    )
-    out = bucketizer.transform(prepared)
-    for c, o in zip(columns, outputs):
-        out = out.withColumn(o, F.when(F.col(c).isNull(), F.lit(None)).otherwise(F.col(o).cast("int")))
+    # Bucketizer needs at least one inner cut; a single range is simply range 0.
+    cut = [c for c in columns if len(splits[c]) > 2]
+    out = prepared
+    if cut:
+        out = Bucketizer(
+            splitsArray=[splits[c] for c in cut],
+            inputCols=cut,
+            outputCols=[f"{c}{suffix}" for c in cut],
+            handleInvalid="keep",
+        ).transform(prepared)
+    for c in columns:
+        o = f"{c}{suffix}"
+        index = F.col(o).cast("int") if c in cut else F.lit(0)
+        out = out.withColumn(o, F.when(F.col(c).isNull(), F.lit(None)).otherwise(index))
     return out
 
 
