@@ -149,3 +149,32 @@ def unpivot_values(
         .select(*extra, "kv.feature", "kv.value", "kv.range")
         .where(F.col("value").isNotNull())
     )
+
+
+def ordered_positions(df: DataFrame, order_by: Sequence[str], name: str = "position") -> DataFrame:
+    """Number rows 1..N in the order of ``order_by`` without a single-partition window.
+
+    The sort range-partitions on the whole key (so a hot leading value is split
+    by the later ones); each row takes its partition id and its index inside
+    the partition, the result is checkpointed so both uses below see the same
+    layout, and per-partition row counts (one small row per partition) give
+    each partition its offset.
+    """
+    from tabflow.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    local_bits = 33
+    laid_out = (
+        df.orderBy(*order_by)
+        .withColumn("__part", F.spark_partition_id())
+        .withColumn("__local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << local_bits) - 1)))
+        .checkpoint(eager=True)
+    )
+    sizes = laid_out.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__part", F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__offset"))
+    return (
+        laid_out.join(F.broadcast(offsets), "__part")
+        .withColumn(name, F.col("__offset") + F.col("__local") + F.lit(1))
+        .drop("__part", "__local", "__offset")
+    )
