@@ -274,3 +274,112 @@ def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     train_values = cells(prepared.train).select("column", "value").distinct()
     return test_counts.join(train_values, ["column", "value"], "left_anti")
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL for DuckDB over the same tables (views named after the tables).
+# ---------------------------------------------------------------------------
+
+def _bucket_sql(salt: str, modulus: int) -> str:
+    return f"CAST(('0x' || substr(md5('{salt}:' || PassengerId::VARCHAR), 1, 8))::BIGINT % {modulus} AS INTEGER)"
+
+
+HOLDOUT_ASSIGNMENT_SQL = f"""
+SELECT PassengerId, {_bucket_sql(TR.HOLDOUT_SEED, 100)} AS bucket,
+  CASE WHEN {_bucket_sql(TR.HOLDOUT_SEED, 100)} >= {TR.HOLDOUT_FROM} THEN 'holdout' ELSE 'train' END AS side
+FROM passengers
+"""
+
+FOLD_ASSIGNMENT_SQL = f"""
+SELECT PassengerId, {_bucket_sql(TR.FOLD_SALT, 3)} AS fold FROM passengers
+WHERE {_bucket_sql(TR.HOLDOUT_SEED, 100)} < {TR.HOLDOUT_FROM}
+"""
+
+
+def _prepared_sql() -> str:
+    from tabflow.plans.preparation import PREPARED_SQL
+
+    return PREPARED_SQL
+
+
+CATEGORY_VOCABULARY_SQL = f"""
+WITH t AS (SELECT * FROM ({_prepared_sql()}) p WHERE dataset = 'train'),
+cells AS (
+  SELECT 'Sex' AS "column", nullif(Sex, '') AS category FROM t
+  UNION ALL SELECT 'Embarked', nullif(Embarked, '') FROM t
+  UNION ALL SELECT 'Title', nullif(Title, '') FROM t
+),
+counts AS (SELECT "column", category, count(*) AS n_rows FROM cells GROUP BY "column", category),
+known AS (
+  SELECT "column", category,
+    CAST(row_number() OVER (PARTITION BY "column" ORDER BY n_rows DESC, category ASC) - 1 AS INTEGER) AS idx, n_rows
+  FROM counts WHERE category IS NOT NULL
+),
+cols AS (SELECT * FROM (VALUES ('Sex'), ('Embarked'), ('Title')) AS v("column"))
+SELECT "column", category, idx, n_rows FROM known
+UNION ALL
+SELECT c."column", CAST(NULL AS VARCHAR),
+  CAST((SELECT count(*) FROM known k WHERE k."column" = c."column") AS INTEGER),
+  coalesce((SELECT n_rows FROM counts x WHERE x."column" = c."column" AND x.category IS NULL), 0)
+FROM cols c
+"""
+
+UNSEEN_CATEGORIES_SQL = f"""
+WITH p AS ({_prepared_sql()}),
+cells AS (
+  SELECT dataset, 'Sex' AS "column", Sex AS value FROM p
+  UNION ALL SELECT dataset, 'Embarked', Embarked FROM p
+  UNION ALL SELECT dataset, 'Title', Title FROM p
+)
+SELECT "column", value, count(*) AS n_rows FROM cells c
+WHERE dataset = 'test' AND value IS NOT NULL AND value <> ''
+  AND NOT EXISTS (SELECT 1 FROM cells t WHERE t.dataset = 'train' AND t."column" = c."column" AND t.value = c.value)
+GROUP BY "column", value
+"""
+
+LATEST_REGISTERED_SQL = r"""
+SELECT name, version, source, run_id, status FROM (
+  SELECT name, CAST(trim(version) AS BIGINT) AS version, source, run_id, status,
+    row_number() OVER (PARTITION BY name ORDER BY CAST(trim(version) AS BIGINT) DESC, created_at DESC, source ASC) AS rn
+  FROM model_versions WHERE regexp_full_match(version, '\s*[0-9]+\s*')
+) WHERE rn = 1
+"""
+
+_LATEST_METRICS = """
+SELECT run_id, key, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id, key ORDER BY logged_at DESC, step DESC, value DESC) AS rn
+  FROM (SELECT DISTINCT * FROM run_metrics WHERE key IN ('auc', 'accuracy', 'precision', 'recall', 'f1_score'))
+) WHERE rn = 1
+"""
+
+LEADERBOARD_SQL = f"""
+WITH w AS (
+  SELECT run_id,
+    max(value) FILTER (WHERE key = 'auc') AS auc, max(value) FILTER (WHERE key = 'accuracy') AS accuracy,
+    max(value) FILTER (WHERE key = 'precision') AS precision, max(value) FILTER (WHERE key = 'recall') AS recall,
+    max(value) FILTER (WHERE key = 'f1_score') AS f1_score
+  FROM ({_LATEST_METRICS}) l GROUP BY run_id
+)
+SELECT run_id, auc, accuracy, precision, recall, f1_score,
+  CASE WHEN auc IS NULL OR isnan(auc) THEN NULL
+       ELSE CAST(1 + (SELECT count(*) FROM w w2 WHERE w2.auc > w.auc AND NOT isnan(w2.auc)) AS INTEGER) END AS rank
+FROM w
+"""
+
+VERSIONS_WITH_METRICS_SQL = rf"""
+WITH v AS (
+  SELECT name, version, run_id, status FROM (
+    SELECT *, row_number() OVER (PARTITION BY name, version ORDER BY created_at DESC, run_id DESC, status DESC) AS rn
+    FROM model_versions
+  ) WHERE rn = 1
+),
+p AS (
+  SELECT run_id,
+    max(CASE WHEN key = 'numTrees' AND regexp_full_match(value, '\s*[0-9]+\s*') THEN CAST(trim(value) AS INTEGER) END) AS num_trees,
+    max(CASE WHEN key = 'maxDepth' AND regexp_full_match(value, '\s*[0-9]+\s*') THEN CAST(trim(value) AS INTEGER) END) AS max_depth
+  FROM run_params GROUP BY run_id
+),
+a AS (SELECT run_id, value AS auc FROM ({_LATEST_METRICS}) l WHERE key = 'auc')
+SELECT v.name, v.version, v.run_id, v.status, p.num_trees, p.max_depth, a.auc
+FROM v LEFT JOIN p ON v.run_id = p.run_id LEFT JOIN a ON v.run_id = a.run_id
+"""

@@ -202,3 +202,70 @@ def prepared_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count of the prepared labelled side; an empty side is an error."""
     prepared = prepare_dataset(*read_passengers(spark, data_dir))
     return P.require_rows(prepared.train)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL for DuckDB over the same tables (views named after the tables).
+# ---------------------------------------------------------------------------
+
+STACKED_SQL = """
+SELECT PassengerId, Survived, Pclass, Name, Sex, Age, SibSp, Parch, Ticket, Fare, Cabin, Embarked, loaded_at,
+  'train' AS dataset FROM passengers
+UNION ALL
+SELECT PassengerId, CAST(NULL AS INTEGER), Pclass, Name, Sex, Age, SibSp, Parch, Ticket, Fare, Cabin, Embarked,
+  loaded_at, 'test' FROM passengers_new
+"""
+
+TAGGED_PASSENGERS_SQL = "SELECT *, 'train' AS dataset FROM passengers"
+
+STACKED_PASSENGERS_SQL = f"SELECT * EXCLUDE (dataset) FROM ({STACKED_SQL}) s"
+
+EMBARKED_FILLED_SQL = "SELECT * REPLACE (coalesce(Embarked, 'S') AS Embarked) FROM passengers"
+
+CABIN_FILLED_SQL = "SELECT * REPLACE (coalesce(Cabin, 'Unknown') AS Cabin) FROM passengers"
+
+IDENTIFYING_DROPPED_SQL = "SELECT * EXCLUDE (Name, Ticket, Cabin) FROM passengers"
+
+UNLABELLED_SIDE_SQL = f"SELECT * EXCLUDE (dataset, Survived) FROM ({STACKED_SQL}) s WHERE dataset = 'test'"
+
+FAMILY_SIZES_SQL = "SELECT PassengerId, SibSp, Parch, SibSp + Parch + 1 AS FamilySize FROM passengers"
+
+SOLO_FLAGS_SQL = """
+SELECT PassengerId, SibSp + Parch + 1 AS FamilySize,
+  CASE WHEN SibSp + Parch + 1 = 1 THEN 1 ELSE 0 END AS IsSolo FROM passengers
+"""
+
+TITLES_SQL = "SELECT PassengerId, Name, regexp_extract(Name, ' ([A-Za-z]+)[.]', 1) AS Title FROM passengers"
+
+POOLED_MEANS_SQL = f"""
+SELECT avg(Age) FILTER (WHERE NOT isnan(Age)) AS mean_age, avg(Fare) FILTER (WHERE NOT isnan(Fare)) AS mean_fare,
+  count(Age) FILTER (WHERE NOT isnan(Age)) AS n_age, count(Fare) FILTER (WHERE NOT isnan(Fare)) AS n_fare
+FROM ({STACKED_SQL}) s
+"""
+
+_FILL = """
+SELECT PassengerId, dataset,
+  CASE WHEN Age IS NULL OR isnan(Age) THEN m.mean_age ELSE Age END AS Age,
+  CASE WHEN Fare IS NULL OR isnan(Fare) THEN m.mean_fare ELSE Fare END AS Fare
+FROM ({stacked}) s, ({means}) m
+"""
+
+POOLED_IMPUTATION_SQL = _FILL.format(stacked=STACKED_SQL, means=POOLED_MEANS_SQL)
+
+TRAIN_ONLY_IMPUTATION_SQL = _FILL.format(
+    stacked=STACKED_SQL,
+    means="""SELECT avg(Age) FILTER (WHERE NOT isnan(Age)) AS mean_age,
+      avg(Fare) FILTER (WHERE NOT isnan(Fare)) AS mean_fare FROM passengers""",
+)
+
+PREPARED_SQL = f"""
+SELECT PassengerId, dataset, Survived, Pclass, Sex,
+  CASE WHEN Age IS NULL OR isnan(Age) THEN m.mean_age ELSE Age END AS Age, SibSp, Parch,
+  CASE WHEN Fare IS NULL OR isnan(Fare) THEN m.mean_fare ELSE Fare END AS Fare,
+  coalesce(nullif(Embarked, ''), 'S') AS Embarked, loaded_at,
+  SibSp + Parch + 1 AS FamilySize, CASE WHEN SibSp + Parch + 1 = 1 THEN 1 ELSE 0 END AS IsSolo,
+  regexp_extract(Name, ' ([A-Za-z]+)[.]', 1) AS Title
+FROM ({STACKED_SQL}) s, ({POOLED_MEANS_SQL}) m
+"""
+
+PREPARED_ROW_COUNT_SQL = "SELECT count(*) AS n_rows FROM passengers"

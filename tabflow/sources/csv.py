@@ -18,7 +18,13 @@ from pyspark.sql import types as T
 
 from tabflow.session import path_join
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "false"}
+# Microseconds in the timestamp format, so timestamps survive a write and read.
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 def write_csv(df: DataFrame, path: str, **options: str) -> str:
@@ -54,11 +60,16 @@ def list_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
 
 
 def file_header(spark: SparkSession, path: str) -> list[str]:
-    """Column names on the first line of a CSV file, read by Spark (only that line)."""
-    first = spark.read.text(path).limit(1).collect()
-    if not first:
+    """Column names on the first line of a CSV file; only that line is read."""
+    fs, hpath, jvm = _fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+    finally:
+        stream.close()
+    if not line:
         return []
-    return [c.strip().strip('"') for c in first[0][0].split(",")]
+    return [c.strip().strip('"') for c in line.lstrip("\ufeff").split(",")]
 
 
 def read_csv_parts(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
