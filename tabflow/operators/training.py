@@ -136,13 +136,14 @@ def cross_validate(
     grid: Sequence[tuple[int, int]] = GRID,
     n_folds: int = 3,
     seed: int = FOREST_SEED,
-    parallelism: int = 4,
+    parallelism: int | None = None,
     partitions: int | None = None,
 ) -> list[GridResult]:
     """Per-fold AUC of every grid point; each fit sees the other folds only.
 
     Folds come from the key, so copies of a key share a fold. The fitting rows
-    are persisted once for all ``len(grid) * n_folds`` fits.
+    are persisted once for all ``len(grid) * n_folds`` fits, which run
+    concurrently (``parallelism`` threads, by default one per fit up to 16).
     """
     folded = stable_layout(with_folds(df, spec.key, n_folds), spec.key, partitions).persist(
         StorageLevel.MEMORY_AND_DISK
@@ -156,7 +157,8 @@ def cross_validate(
             model = model_pipeline(spec, ForestParams(trees, depth, seed)).fit(folded.where(F.col("fold") != f))
             return task, holdout_auc(model, folded.where(F.col("fold") == f), spec.label)
 
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        workers = parallelism or min(len(tasks), 16)
+        with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
             aucs = dict(pool.map(run, tasks))
     finally:
         folded.unpersist()

@@ -101,7 +101,7 @@ def train_and_evaluate(
     n_folds: int = 3,
     seed: int = FOREST_SEED,
     model_name: str = MODEL_NAME,
-    parallelism: int = 4,
+    parallelism: int | None = None,
 ) -> TrainingOutcome:
     """Tune, evaluate, save, log and register; see the module docstring."""
     spark = train_side.sparkSession

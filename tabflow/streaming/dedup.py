@@ -30,7 +30,9 @@ def _ordered(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
     frames = [f for f in rows if len(f)]
     if not frames:
         return pd.DataFrame(columns=COLUMNS)
-    pdf = pd.concat(frames, ignore_index=True)
+    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    if len(pdf) == 1:
+        return pdf
     return pdf.sort_values(["received_at", "body"], kind="mergesort", na_position="first")
 
 
@@ -51,8 +53,10 @@ def first_copies(stream: DataFrame, retention: str = "1 day", lateness: str = "1
         if state.hasTimedOut:
             state.remove()
             return
+        if state.exists:
+            return
         pdf = _ordered(rows)
-        if state.exists or pdf.empty:
+        if pdf.empty:
             return
         first = pdf.iloc[[0]]
         state.update((_micros(first["received_at"].iloc[0]),))
@@ -129,3 +133,36 @@ def _interval_ms(text: str) -> int:
         "days": 86_400_000,
     }[unit]
     return int(float(amount) * factor)
+
+
+def new_first_copies(batch: DataFrame, batch_id: int, seen_path: str, retention: str = "1 day") -> DataFrame:
+    """The first copy of every request_id in a micro-batch that no earlier batch emitted.
+
+    Runs inside ``foreachBatch`` entirely in the JVM: a struct minimum per
+    request_id picks the earliest copy (ties: smallest body), and an anti-join
+    against the ids earlier batches emitted removes repeats. Those ids are kept
+    in a table partitioned by batch id; a replayed batch overwrites only its own
+    partition and never sees itself, so restarts neither lose nor repeat rows.
+    Only ids received within ``retention`` before this batch are consulted.
+    The result is persisted; the caller unpersists it after use.
+    """
+    from pyspark import StorageLevel
+    from pyspark.sql import functions as F
+
+    from tabflow.operators.requests import first_copies as batch_first_copies
+    from tabflow.plans.workspace import read_if_exists
+    from tabflow.streaming.jobs import write_batch_partition
+
+    spark = batch.sparkSession
+    firsts = batch_first_copies(batch)
+    earliest = batch.agg(F.min("received_at")).first()[0]
+    seen = read_if_exists(spark, seen_path)
+    if seen is not None and earliest is not None:
+        recent = seen.where(
+            (F.col("batch_id") < F.lit(batch_id))
+            & (F.col("received_at") >= F.lit(earliest) - F.expr(f"INTERVAL {retention}"))
+        )
+        firsts = firsts.join(recent.select("request_id"), "request_id", "left_anti")
+    firsts = firsts.persist(StorageLevel.MEMORY_AND_DISK)
+    write_batch_partition(firsts.select("request_id", "received_at"), seen_path, batch_id)
+    return firsts
