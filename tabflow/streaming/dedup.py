@@ -1,138 +1,20 @@
-"""Stateful de-duplication of the scoring-request stream.
-
-Both operators key state by request_id with ``applyInPandasWithState``: each
-micro-batch calls the function once per request_id present in it, with only
-that request's rows, so state and work are spread over all executors and no
-client or time range is concentrated in one task. State expires by event time
-(the watermark on ``received_at``), which bounds it at any stream rate.
-
-* ``first_copies`` emits every request_id once, as its earliest copy (ties:
-  smallest body), and drops later copies while the state lives.
-* ``hourly_dedup`` keeps a copy unless a kept copy of the same request_id was
-  received at the same time or up to ``window`` earlier, so a copy arriving
-  more than ``window`` after the kept one is kept again.
+"""De-duplication of the scoring-request stream, inside ``foreachBatch``.
+
+Both operators work on one micro-batch with JVM aggregates only, and keep
+their memory of earlier batches in a table partitioned by batch id: a replayed
+batch replaces its own partition and never sees itself, so restarts neither
+lose nor repeat rows, and only rows within a bounded look-back are read.
+
+* ``new_first_copies`` emits every request_id once, as its earliest copy
+  (ties: smallest body).
+* ``new_spaced_copies`` keeps a copy unless a kept copy of the same
+  request_id was received at the same time or up to ``window`` earlier, so a
+  copy arriving more than ``window`` after the kept one is kept again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from tabflow.sources.tables import SCORE_REQUESTS_SCHEMA
-
-COLUMNS = SCORE_REQUESTS_SCHEMA.names
-
-
-def _ordered(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    frames = [f for f in rows if len(f)]
-    if not frames:
-        return pd.DataFrame(columns=COLUMNS)
-    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    if len(pdf) == 1:
-        return pdf
-    return pdf.sort_values(["received_at", "body"], kind="mergesort", na_position="first")
-
-
-def _micros(ts) -> int:
-    return int(pd.Timestamp(ts).value // 1000)
-
-
-def first_copies(stream: DataFrame, retention: str = "1 day", lateness: str = "10 minutes") -> DataFrame:
-    """One row per request_id: the earliest copy (ties: smallest body); later copies are dropped.
-
-    A request_id is remembered for ``retention`` of event time after its first
-    copy; ``lateness`` is how far behind the newest ``received_at`` a row may
-    arrive and still be considered.
-    """
-    retention_ms = _interval_ms(retention)
-
-    def keep_first(key, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        if state.exists:
-            return
-        pdf = _ordered(rows)
-        if pdf.empty:
-            return
-        first = pdf.iloc[[0]]
-        state.update((_micros(first["received_at"].iloc[0]),))
-        _expire_at(state, _micros(first["received_at"].iloc[0]) // 1000 + retention_ms)
-        yield first[COLUMNS]
-
-    return (
-        stream.withWatermark("received_at", lateness)
-        .groupBy("request_id")
-        .applyInPandasWithState(
-            keep_first,
-            outputStructType=SCORE_REQUESTS_SCHEMA,
-            stateStructType="first_received_us long",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
-        )
-    )
-
-
-def hourly_dedup(stream: DataFrame, window: str = "1 hour", lateness: str = "10 minutes") -> DataFrame:
-    """Drop copies received within ``window`` after (or at the same time as) a kept copy of the same request_id."""
-    window_us = _interval_ms(window) * 1000
-
-    def keep_spaced(key, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = _ordered(rows)
-        if pdf.empty:
-            return
-        last_kept = state.get[0] if state.exists else None
-        keep = []
-        for received in pdf["received_at"]:
-            t = _micros(received)
-            if last_kept is not None and 0 <= t - last_kept <= window_us:
-                keep.append(False)
-            else:
-                keep.append(True)
-                last_kept = t
-        state.update((last_kept,))
-        _expire_at(state, (last_kept + window_us) // 1000 + 1)
-        kept = pdf[keep]
-        if len(kept):
-            yield kept[COLUMNS]
-
-    return (
-        stream.withWatermark("received_at", lateness)
-        .groupBy("request_id")
-        .applyInPandasWithState(
-            keep_spaced,
-            outputStructType=SCORE_REQUESTS_SCHEMA,
-            stateStructType="last_kept_us long",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
-        )
-    )
-
-
-def _expire_at(state: GroupState, timestamp_ms: int) -> None:
-    """Expire the state at ``timestamp_ms`` of event time, or just past the watermark if that is later."""
-    state.setTimeoutTimestamp(max(timestamp_ms, state.getCurrentWatermarkMs() + 1))
-
-
-def _interval_ms(text: str) -> int:
-    amount, unit = text.split()
-    factor = {
-        "second": 1_000,
-        "seconds": 1_000,
-        "minute": 60_000,
-        "minutes": 60_000,
-        "hour": 3_600_000,
-        "hours": 3_600_000,
-        "day": 86_400_000,
-        "days": 86_400_000,
-    }[unit]
-    return int(float(amount) * factor)
 
 
 def new_first_copies(batch: DataFrame, batch_id: int, seen_path: str, retention: str = "1 day") -> DataFrame:
@@ -166,3 +48,50 @@ def new_first_copies(batch: DataFrame, batch_id: int, seen_path: str, retention:
     firsts = firsts.persist(StorageLevel.MEMORY_AND_DISK)
     write_batch_partition(firsts.select("request_id", "received_at"), seen_path, batch_id)
     return firsts
+
+
+def new_spaced_copies(batch: DataFrame, batch_id: int, kept_path: str, window: str = "1 hour") -> DataFrame:
+    """The copies of a micro-batch to keep under the ``window`` rule, decided in the JVM.
+
+    Each request's copies in the batch are sorted by (received_at, body) and
+    folded with ``aggregate``, starting from the last copy kept by an earlier
+    batch (read from ``kept_path``, the job's own output, partitioned by batch
+    id so a replayed batch never sees itself). A copy is kept when no kept copy
+    lies at most ``window`` before it.
+    """
+    from pyspark.sql import functions as F
+
+    from tabflow.plans.workspace import read_if_exists
+
+    spark = batch.sparkSession
+    copies = batch.groupBy("request_id").agg(
+        F.array_sort(F.collect_list(F.struct("received_at", "body", "client", "sent_at"))).alias("copies")
+    )
+    earliest = batch.agg(F.min("received_at")).first()[0]
+    kept_before = read_if_exists(spark, kept_path)
+    if kept_before is not None and earliest is not None:
+        prior = (
+            kept_before.where(
+                (F.col("batch_id") < F.lit(batch_id))
+                & (F.col("received_at") >= F.lit(earliest) - F.expr(f"INTERVAL {window}"))
+            )
+            .groupBy("request_id")
+            .agg(F.max("received_at").alias("prev"))
+        )
+        copies = copies.join(prior, "request_id", "left")
+    else:
+        copies = copies.withColumn("prev", F.lit(None).cast("timestamp"))
+    start = F.struct(F.col("prev").alias("last"), F.slice(F.col("copies"), 1, 0).alias("kept"))
+
+    def step(acc, c):
+        inside = acc["last"].isNotNull() & (c["received_at"] >= acc["last"]) & (
+            c["received_at"] <= acc["last"] + F.expr(f"INTERVAL {window}")
+        )
+        return F.when(inside, acc).otherwise(
+            F.struct(c["received_at"].alias("last"), F.concat(acc["kept"], F.array(c)).alias("kept"))
+        )
+
+    decided = copies.select("request_id", F.aggregate("copies", start, step)["kept"].alias("kept"))
+    return decided.select("request_id", F.explode("kept").alias("c")).select(
+        "request_id", "c.client", "c.sent_at", "c.received_at", "c.body"
+    )
