@@ -5,7 +5,8 @@ recall, F1 and accuracy are projections over them (class 1 only, 0 when
 undefined). The exact ROC AUC is the Mann-Whitney pair share with ties worth
 one half, computed from running negative counts per distinct score (see
 ``operators.ordered``), so no rows are sorted in one task and nothing is
-collected.
+collected. The scored rows are read once: they are reduced to one row per
+distinct score, which is checkpointed and then sized, cut and summed.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from tabflow.operators.ordered import (
     range_count,
     running_counts,
 )
+from tabflow.session import checkpoint_root
 
 DEC = "decimal(38,0)"
 GROUP = "__group"
@@ -94,9 +96,12 @@ def _score_counts(
         ]
         counts += ["tp", "fp", "fn", "tn"]
     rows = df.select(*cols).where(F.col("score").isNotNull() & ~F.isnan("score"))
-    n_rows = rows.count()
-    splits = cut_points(rows, ["score"], range_count(n_rows, rows_per_range))
-    ranged = bucketize(rows, splits).withColumnRenamed("score__range", "range")
+    # One pass over the scored rows: counts per distinct score, checkpointed so
+    # sizing the ranges and the running sums both read this small table.
+    checkpoint_root(df.sparkSession)
+    per_score = rows.groupBy(GROUP, "score").agg(*[F.sum(c).alias(c) for c in counts]).checkpoint(eager=True)
+    splits = cut_points(per_score, ["score"], range_count(per_score.count(), rows_per_range))
+    ranged = bucketize(per_score, splits).withColumnRenamed("score__range", "range")
     return running_counts(ranged, [GROUP], "score", "range", counts, broadcast_offsets=True)
 
 
