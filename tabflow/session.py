@@ -1,4 +1,5 @@
-"""Session helpers: a shared working folder for job outputs.
+"""Session helpers: a shared working folder for job outputs, and this package on
+every executor.
 
 Jobs that save models, append run records or keep streaming progress need a
 folder every executor can reach. The cluster names one in
@@ -10,14 +11,18 @@ temporary folder is safe.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 from datetime import datetime, timezone
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+_shared_with: set[str] = set()
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, creating one in local mode."""
@@ -54,3 +59,20 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
 def path_join(root: str, *parts: str) -> str:
     """Join path parts for local paths and URIs alike."""
     return _join(root, *parts)
+
+
+def share_package(spark: SparkSession) -> None:
+    """Let the session's Python workers import this package.
+
+    Jobs with Python functions call this first, so that they also run where the
+    package is only on the path of Spark's driver. It is sent once per
+    application.
+    """
+    application = spark.sparkContext.applicationId
+    package = Path(__file__).resolve().parent
+    if application in _shared_with or not package.is_dir():
+        return
+    folder = tempfile.mkdtemp(prefix=f"{package.name}-package-")
+    archive = shutil.make_archive(os.path.join(folder, package.name), "zip", package.parent, package.name)
+    spark.sparkContext.addPyFile(archive)
+    _shared_with.add(application)
