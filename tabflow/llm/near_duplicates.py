@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tabflow.llm.components import connected_components
 from tabflow.llm.shingles import shingle_sets
 from tabflow.llm.words import mix
-from tabflow.session import checkpoint_root
+from tabflow.session import checkpoint_root, share_package
 
 SIGNATURE = "id long, n long, digest binary, bands array<long>"
 BLOCK = 4096
@@ -125,6 +125,7 @@ def near_duplicates(
     a null id are kept and linked with nothing. Rows that share an id count as
     one document. Other columns are ignored.
     """
+    share_package(docs.sparkSession)
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     signed = texts.mapInArrow(_signatures(width, bands, rows), SIGNATURE).checkpoint()

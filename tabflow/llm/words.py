@@ -54,18 +54,15 @@ _powers = _Powers()
 
 @dataclass(frozen=True)
 class Block:
-    """Some consecutive texts: rows first..first+len(bounds)-1 of the column;
-    the words of text i are hashes[bounds[i]:bounds[i + 1]]."""
+    """Some consecutive texts. The words of text i are bounds[i] to bounds[i + 1];
+    each has a hash and lies at data[start:end]. Text i is data[texts[i]:texts[i + 1]]."""
 
-    first: int
     hashes: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
     bounds: np.ndarray
     data: np.ndarray
-    text_ends: np.ndarray
-
-    @property
-    def texts(self) -> int:
-        return len(self.bounds) - 1
+    texts: np.ndarray
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -89,15 +86,16 @@ def blocks(column: pa.Array) -> Iterator[Block]:
     while first < len(column):
         last = int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, side="right")) - 1
         last = min(max(last, first + 1), len(column))
-        yield _block(first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
+        yield _block(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
         first = last
 
 
-def _block(first: int, raw: np.ndarray, offsets: np.ndarray) -> Block:
+def _block(raw: np.ndarray, offsets: np.ndarray) -> Block:
     data = _LOWER[raw]
     n = len(data)
     if n == 0:
-        return Block(first, np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), data, offsets)
+        none = np.zeros(0, np.int64)
+        return Block(np.zeros(0, np.uint64), none, none, np.zeros(len(offsets), np.int64), data, offsets)
     inside = ~_IS_SPACE[data]
     cut = np.zeros(n + 1, dtype=bool)
     cut[offsets] = True
@@ -113,4 +111,4 @@ def _block(first: int, raw: np.ndarray, offsets: np.ndarray) -> Block:
     sums = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:n], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * down[starts])
-    return Block(first, hashes, np.searchsorted(starts, offsets).astype(np.int64), data, offsets)
+    return Block(hashes, starts, ends, np.searchsorted(starts, offsets), data, offsets)
