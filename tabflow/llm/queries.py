@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabflow.llm.near_duplicates import near_duplicates
+from tabflow.llm.packing import pack_documents
+from tabflow.llm.quality import quality_scores
 from tabflow.session import path_join
 
 
@@ -15,3 +18,20 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents that share at least 80 % of their four-word shingles."""
     return near_duplicates(_table(spark, data_dir, "documents"), width=4, percent=80)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut all documents into training sequences of at most 4,096 tokens."""
+    return pack_documents(_table(spark, data_dir, "documents"))
+
+
+def _kept_for_learning(parts: int, held_out: int) -> Column:
+    """Rows that may be learnt from: a keyed share is held out to measure quality."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts != held_out
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality; a third of the labels is held out."""
+    learn = _kept_for_learning(3, 1)
+    scored = quality_scores(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"), learn)
+    return scored.select("doc_id", (~learn).alias("held_out"), "score", "predicted")

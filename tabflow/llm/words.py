@@ -91,12 +91,11 @@ def blocks(column: pa.Array) -> Iterator[Block]:
 
 
 def _block(raw: np.ndarray, offsets: np.ndarray) -> Block:
-    data = _LOWER[raw]
-    n = len(data)
+    n = len(raw)
     if n == 0:
         none = np.zeros(0, np.int64)
-        return Block(np.zeros(0, np.uint64), none, none, np.zeros(len(offsets), np.int64), data, offsets)
-    inside = ~_IS_SPACE[data]
+        return Block(np.zeros(0, np.uint64), none, none, np.zeros(len(offsets), np.int64), raw, offsets)
+    inside = ~_IS_SPACE[raw]
     cut = np.zeros(n + 1, dtype=bool)
     cut[offsets] = True
     before = np.empty(n, dtype=bool)
@@ -109,6 +108,6 @@ def _block(raw: np.ndarray, offsets: np.ndarray) -> Block:
     ends = np.flatnonzero(inside & (~after | cut[1:])) + 1
     up, down = _powers.upto(n + 1)
     sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:n], out=sums[1:])
+    np.cumsum((_LOWER[raw].astype(np.uint64) + np.uint64(1)) * up[:n], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * down[starts])
-    return Block(hashes, starts, ends, np.searchsorted(starts, offsets), data, offsets)
+    return Block(hashes, starts, ends, np.searchsorted(starts, offsets), raw, offsets)
