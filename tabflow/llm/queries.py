@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabflow.llm.exact_copies import exact_copies
+from tabflow.llm.mixing import count_words, mix_sources
 from tabflow.llm.near_duplicates import near_duplicates
 from tabflow.llm.packing import pack_documents
 from tabflow.llm.quality import quality_scores
@@ -25,13 +27,31 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(_table(spark, data_dir, "documents"))
 
 
-def _kept_for_learning(parts: int, held_out: int) -> Column:
+def kept_for_learning(parts: int, held_out: int) -> Column:
     """Rows that may be learnt from: a keyed share is held out to measure quality."""
     return F.crc32(F.col("doc_id").cast("string")) % parts != held_out
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality; a third of the labels is held out."""
-    learn = _kept_for_learning(3, 1)
+    learn = kept_for_learning(3, 1)
     scored = quality_scores(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"), learn)
     return scored.select("doc_id", (~learn).alias("held_out"), "score", "predicted")
+
+
+def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose texts are equal up to white space."""
+    return exact_copies(_table(spark, data_dir, "documents"))
+
+
+#: Long documents are worth three times as much as short ones, English twice as
+#: much as any other language; sources count alike.
+MIX_LEVELS = {"length": "if(length(text) >= 2000, 'long', 'short')", "lang": "lang", "source": "source"}
+MIX_WEIGHTS = {"long": 3.0, "long/en": 2.0, "short/en": 2.0}
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose as many words as the corpus has, by weight, each document at most twice."""
+    docs = _table(spark, data_dir, "documents")
+    chosen = mix_sources(docs, MIX_LEVELS, MIX_WEIGHTS, share=1.0, max_epochs=2, seed=1)
+    return chosen.select("doc_id", "lang", "source", "mix_epoch", count_words(F.col("text")).alias("n_tokens"))
