@@ -1,29 +1,22 @@
 """Exact duplicates through a stateful stream.
 
-Documents pass by as digests of their normalised text. A streaming aggregation
-keeps, for every digest ever seen, the smallest document id, where that
-document's content lies and how many copies came by. This state is on disk
-(RocksDB) and never expires. Wherever a digest was met again, the full texts are
+Documents pass by as digests of their normalised text. For every digest ever seen
+the stream keeps the smallest document id, where that document's content lies and
+how many copies came by. This keyed state is a table on shared disk and never
+expires: each micro-batch adds one row per digest that it met, and a replayed
+batch replaces its own rows. Wherever a digest was met again, the full texts are
 compared, so equal digests of different texts don't merge documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.session import new_run_folder, path_join
 
-_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-
-
 def normalised(text: Column) -> Column:
     """The text with every run of white space made one space; null is empty."""
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
@@ -33,18 +26,6 @@ def sha256(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-@contextmanager
-def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 def first_copies(spark: SparkSession, arrivals: str, folder: str) -> DataFrame:
     """Stream the arrivals table and return what is known of each digest.
 
@@ -52,28 +33,23 @@ def first_copies(spark: SparkSession, arrivals: str, folder: str) -> DataFrame:
     two folders only reads files added to the arrivals since, and judges them
     against everything seen before.
     """
+    state = path_join(folder, "state")
+
+    def add(batch: DataFrame, number: int) -> None:
+        first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "file"))
+        met = batch.groupBy("digest").agg(first.alias("first"), F.count("*").alias("copies"))
+        met.write.mode("overwrite").parquet(path_join(state, f"batch={number}"))
+
     stream = spark.readStream.schema(spark.read.parquet(arrivals).schema).parquet(arrivals)
-    known = stream.groupBy("digest").agg(
-        F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "file")).alias("first"), F.count("*").alias("copies")
+    query = (
+        stream.writeStream.foreachBatch(add)
+        .option("checkpointLocation", path_join(folder, "progress"))
+        .trigger(availableNow=True)
+        .start()
     )
-    results = path_join(folder, "known")
-
-    def keep(batch: DataFrame, number: int) -> None:
-        batch.select("digest", F.col("first.id").alias("keep_id"), F.col("first.file").alias("file"), "copies").write.mode(
-            "overwrite"
-        ).parquet(path_join(results, f"batch={number}"))
-
-    with _settings(spark, _STATE):
-        query = (
-            known.writeStream.outputMode("complete")
-            .foreachBatch(keep)
-            .option("checkpointLocation", path_join(folder, "progress"))
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
-    batches = spark.read.parquet(results)
-    return batches.where(F.col("batch") == batches.agg(F.max("batch")).first()[0]).drop("batch")
+    query.awaitTermination()
+    known = spark.read.parquet(state).groupBy("digest").agg(F.min("first").alias("first"), F.sum("copies").alias("copies"))
+    return known.select("digest", F.col("first.id").alias("keep_id"), F.col("first.file").alias("file"), "copies")
 
 
 def exact_copies(
@@ -98,7 +74,7 @@ def exact_copies(
     if digest is sha256:
         hashed = hashed.withColumn("sha256", F.lit(None).cast("string"))
     hashed.write.parquet(arrivals)
-    known = first_copies(spark, arrivals, folder)
+    known = first_copies(spark, arrivals, folder).checkpoint()
 
     decided = spark.read.parquet(arrivals).join(known, "digest")
     others = _other_texts(texts.withColumn("digest", digest(F.col("text"))), known, path_join(folder, "others"))

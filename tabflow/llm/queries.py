@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tabflow.llm.exact_copies import exact_copies
 from tabflow.llm.mixing import count_words, mix_sources
 from tabflow.llm.near_duplicates import near_duplicates
+from tabflow.llm.neighbours import nearest_neighbours
 from tabflow.llm.packing import pack_documents
 from tabflow.llm.quality import quality_scores
+from tabflow.llm.url_filter import Rule, judge_urls
 from tabflow.session import path_join
 
 
@@ -55,3 +57,24 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     chosen = mix_sources(docs, MIX_LEVELS, MIX_WEIGHTS, share=1.0, max_epochs=2, seed=1)
     return chosen.select("doc_id", "lang", "source", "mix_epoch", count_words(F.col("text")).alias("n_tokens"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is divisible by 20."""
+    return nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+URL_RULES = (
+    Rule("block", "net"),
+    Rule("allow", "example.net", "/en/"),
+    Rule("block", "example.com", "/de/"),
+    Rule("allow", "org", "/fr/"),
+)
+#: Words in a host name, between dots and hyphens, that put it on the blocklist.
+UNWANTED_HOST_WORDS = "ads|adult|bet|casino|gambling|pills|porn|sex|spam|track|xxx"
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by rule, or else by the words in its host name."""
+    unwanted = F.col("host").rlike(rf"(^|[.-])({UNWANTED_HOST_WORDS})([.-]|$)")
+    return judge_urls(_table(spark, data_dir, "pages"), URL_RULES, unwanted)
