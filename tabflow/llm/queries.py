@@ -10,6 +10,7 @@ from tabflow.llm.mixing import count_words, mix_sources
 from tabflow.llm.near_duplicates import near_duplicates
 from tabflow.llm.neighbours import nearest_neighbours
 from tabflow.llm.packing import pack_documents
+from tabflow.llm.personal_data import personal_data
 from tabflow.llm.quality import quality_scores
 from tabflow.llm.url_filter import Rule, judge_urls
 from tabflow.session import path_join
@@ -78,3 +79,8 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by rule, or else by the words in its host name."""
     unwanted = F.col("host").rlike(rf"(^|[.-])({UNWANTED_HOST_WORDS})([.-]|$)")
     return judge_urls(_table(spark, data_dir, "pages"), URL_RULES, unwanted)
+
+
+def found_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find personal data in all documents."""
+    return personal_data(_table(spark, data_dir, "documents"))
