@@ -12,6 +12,7 @@ from tabflow.llm.neighbours import nearest_neighbours
 from tabflow.llm.packing import pack_documents
 from tabflow.llm.personal_data import personal_data
 from tabflow.llm.quality import quality_scores
+from tabflow.llm.toxicity import toxicity_scores
 from tabflow.llm.url_filter import Rule, judge_urls
 from tabflow.session import path_join
 
@@ -84,3 +85,10 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def found_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find personal data in all documents."""
     return personal_data(_table(spark, data_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity; a fifth of the labels is held out."""
+    learn = kept_for_learning(5, 0)
+    scored = toxicity_scores(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"), learn)
+    return scored.select("doc_id", (~learn).alias("held_out"), "score", "predicted", "evidence")

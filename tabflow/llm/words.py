@@ -55,7 +55,8 @@ _powers = _Powers()
 @dataclass(frozen=True)
 class Block:
     """Some consecutive texts. The words of text i are bounds[i] to bounds[i + 1];
-    each has a hash and lies at data[start:end]. Text i is data[texts[i]:texts[i + 1]]."""
+    each has a hash and lies at data[start:end]. Text i is data[texts[i]:texts[i + 1]].
+    sums[k] is the hash sum of the first k bytes."""
 
     hashes: np.ndarray
     starts: np.ndarray
@@ -63,6 +64,12 @@ class Block:
     bounds: np.ndarray
     data: np.ndarray
     texts: np.ndarray
+    sums: np.ndarray
+
+    def hash_slices(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of data[start:end], equal to the hashes of words with those bytes."""
+        _, down = _powers.upto(len(self.sums))
+        return mix((self.sums[ends] - self.sums[starts]) * down[starts])
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -77,8 +84,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets
 
 
-def blocks(column: pa.Array) -> Iterator[Block]:
-    """Hash the words of every text, about BLOCK_BYTES of text at a time."""
+def blocks(column: pa.Array, separators: np.ndarray = _IS_SPACE) -> Iterator[Block]:
+    """Hash the words of every text, about BLOCK_BYTES of text at a time.
+
+    `separators` tells of each byte whether it stands between words.
+    """
     if len(column) == 0:
         return
     data, offsets = text_bytes(column)
@@ -86,16 +96,16 @@ def blocks(column: pa.Array) -> Iterator[Block]:
     while first < len(column):
         last = int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, side="right")) - 1
         last = min(max(last, first + 1), len(column))
-        yield _block(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
+        yield _block(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first], separators)
         first = last
 
 
-def _block(raw: np.ndarray, offsets: np.ndarray) -> Block:
+def _block(raw: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -> Block:
     n = len(raw)
     if n == 0:
         none = np.zeros(0, np.int64)
-        return Block(np.zeros(0, np.uint64), none, none, np.zeros(len(offsets), np.int64), raw, offsets)
-    inside = ~_IS_SPACE[raw]
+        return Block(np.zeros(0, np.uint64), none, none, np.zeros(len(offsets), np.int64), raw, offsets, np.zeros(1, np.uint64))
+    inside = ~separators[raw]
     cut = np.zeros(n + 1, dtype=bool)
     cut[offsets] = True
     before = np.empty(n, dtype=bool)
@@ -110,4 +120,4 @@ def _block(raw: np.ndarray, offsets: np.ndarray) -> Block:
     sums = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum((_LOWER[raw].astype(np.uint64) + np.uint64(1)) * up[:n], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * down[starts])
-    return Block(hashes, starts, ends, np.searchsorted(starts, offsets), raw, offsets)
+    return Block(hashes, starts, ends, np.searchsorted(starts, offsets), raw, offsets, sums)
