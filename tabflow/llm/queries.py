@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.llm.exact_copies import exact_copies
+from tabflow.llm.language_model import text_scores
 from tabflow.llm.mixing import count_words, mix_sources
 from tabflow.llm.near_duplicates import near_duplicates
 from tabflow.llm.neighbours import nearest_neighbours
@@ -92,3 +93,10 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     learn = kept_for_learning(5, 0)
     scored = toxicity_scores(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"), learn)
     return scored.select("doc_id", (~learn).alias("held_out"), "score", "predicted", "evidence")
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents with a language model of six sevenths of them."""
+    learn = kept_for_learning(7, 2)
+    scored = text_scores(_table(spark, data_dir, "documents"), learn)
+    return scored.select("doc_id", (~learn).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
