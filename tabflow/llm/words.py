@@ -84,8 +84,8 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets
 
 
-def blocks(column: pa.Array, separators: np.ndarray = _IS_SPACE) -> Iterator[Block]:
-    """Hash the words of every text, about BLOCK_BYTES of text at a time.
+def blocks(column: pa.Array, separators: np.ndarray = _IS_SPACE, size: int = BLOCK_BYTES) -> Iterator[Block]:
+    """Hash the words of every text, about `size` bytes of text at a time.
 
     `separators` tells of each byte whether it stands between words.
     """
@@ -94,7 +94,7 @@ def blocks(column: pa.Array, separators: np.ndarray = _IS_SPACE) -> Iterator[Blo
     data, offsets = text_bytes(column)
     first = 0
     while first < len(column):
-        last = int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, side="right")) - 1
+        last = int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1
         last = min(max(last, first + 1), len(column))
         yield _block(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first], separators)
         first = last
