@@ -143,7 +143,7 @@ def binary_metrics(
     rates = with_rates(counts)
     return rates.select(
         "tp", "fp", "fn", "tn", "accuracy", "precision", "recall", "f1_score",
-        F.when(F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn") > 0, F.col("auc")).alias("auc"),
+        "auc",
     )
 
 

@@ -32,12 +32,11 @@ from tabflow.functions.columns import finite_or_null
 
 DEFAULT_ROWS_PER_RANGE = 1_000_000
 MIN_RANGES = 1
-MAX_RANGES = 100_000
 
 
 def range_count(n_rows: int, rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> int:
     """How many ranges to cut ``n_rows`` values into."""
-    return int(min(MAX_RANGES, max(MIN_RANGES, math.ceil(max(n_rows, 1) / rows_per_range))))
+    return max(MIN_RANGES, math.ceil(max(n_rows, 1) / rows_per_range))
 
 
 def cut_points(

@@ -21,6 +21,8 @@ from tabflow.session import path_join
 # Microseconds in the timestamp format, so timestamps survive a write and read.
 CSV_OPTIONS = {
     "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "escape": '"',
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",

@@ -8,6 +8,7 @@ is no version or the registered one cannot be loaded.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -35,14 +36,19 @@ class LoadedModel:
     from_registry: bool
 
 
-def load_latest(versions: DataFrame, name: str, fallback_path: str) -> LoadedModel:
-    """The model at the latest registered source of ``name``, else the one at ``fallback_path``."""
+def load_latest(versions: DataFrame, name: str, fallback: str | Callable[[], str]) -> LoadedModel:
+    """The model at the latest registered source of ``name``, else the one at ``fallback``.
+
+    ``fallback`` is a path, or a function that makes a model and returns its path; it
+    is only called when no registered model loads.
+    """
     source = latest_source(versions, name)
     if source is not None:
         try:
             return LoadedModel(load_model(source), source, True)
         except Exception as exc:  # an unreadable registered model falls back to the local copy
-            log.warning("could not load %s version source %s (%s); using %s", name, source, exc, fallback_path)
+            log.warning("could not load %s version source %s (%s); using the fallback", name, source, exc)
     else:
-        log.warning("no registered version of %s; using %s", name, fallback_path)
-    return LoadedModel(load_model(fallback_path), fallback_path, False)
+        log.warning("no registered version of %s; using the fallback", name)
+    path = fallback if isinstance(fallback, str) else fallback()
+    return LoadedModel(load_model(path), path, False)

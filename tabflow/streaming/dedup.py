@@ -1,15 +1,10 @@
 """De-duplication of the scoring-request stream, inside ``foreachBatch``.
 
-Both operators work on one micro-batch with JVM aggregates only, and keep
-their memory of earlier batches in a table partitioned by batch id: a replayed
-batch replaces its own partition and never sees itself, so restarts neither
-lose nor repeat rows, and only rows within a bounded look-back are read.
-
-* ``new_first_copies`` emits every request_id once, as its earliest copy
-  (ties: smallest body).
-* ``new_spaced_copies`` keeps a copy unless a kept copy of the same
-  request_id was received at the same time or up to ``window`` earlier, so a
-  copy arriving more than ``window`` after the kept one is kept again.
+``new_spaced_copies`` keeps a copy unless a kept copy of the same request_id was
+received at the same time or up to ``window`` earlier, so a copy arriving more
+than ``window`` after the kept one is kept again. It remembers earlier batches in
+its own output, partitioned by batch id: a replayed batch replaces its partition
+and never sees itself.
 """
 
 from __future__ import annotations
@@ -17,39 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def new_first_copies(batch: DataFrame, batch_id: int, seen_path: str, retention: str = "1 day") -> DataFrame:
-    """The first copy of every request_id in a micro-batch that no earlier batch emitted.
-
-    Runs inside ``foreachBatch`` entirely in the JVM: a struct minimum per
-    request_id picks the earliest copy (ties: smallest body), and an anti-join
-    against the ids earlier batches emitted removes repeats. Those ids are kept
-    in a table partitioned by batch id; a replayed batch overwrites only its own
-    partition and never sees itself, so restarts neither lose nor repeat rows.
-    Only ids received within ``retention`` before this batch are consulted.
-    The result is persisted; the caller unpersists it after use.
-    """
-    from pyspark import StorageLevel
-    from pyspark.sql import functions as F
-
-    from tabflow.operators.requests import first_copies as batch_first_copies
-    from tabflow.plans.workspace import read_if_exists
-    from tabflow.streaming.jobs import write_batch_partition
-
-    spark = batch.sparkSession
-    firsts = batch_first_copies(batch)
-    earliest = batch.agg(F.min("received_at")).first()[0]
-    seen = read_if_exists(spark, seen_path)
-    if seen is not None and earliest is not None:
-        recent = seen.where(
-            (F.col("batch_id") < F.lit(batch_id))
-            & (F.col("received_at") >= F.lit(earliest) - F.expr(f"INTERVAL {retention}"))
-        )
-        firsts = firsts.join(recent.select("request_id"), "request_id", "left_anti")
-    firsts = firsts.persist(StorageLevel.MEMORY_AND_DISK)
-    write_batch_partition(firsts.select("request_id", "received_at"), seen_path, batch_id)
-    return firsts
-
-
 def new_spaced_copies(batch: DataFrame, batch_id: int, kept_path: str, window: str = "1 hour") -> DataFrame:
     """The copies of a micro-batch to keep under the ``window`` rule, decided in the JVM.
 

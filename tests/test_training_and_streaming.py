@@ -9,7 +9,6 @@ from tabflow.plans.preparation import prepare_dataset
 from tabflow.session import path_join
 from tabflow.sources.tables import SCORE_REQUESTS_SCHEMA, read_passengers
 from tabflow.streaming import jobs
-from tabflow.streaming.landing import land_in_arrival_order
 
 
 def test_vocabulary_table_matches_the_fitted_indexer(spark, odd):
@@ -42,11 +41,21 @@ def test_forest_clears_the_quality_floor(spark, sf001):
     assert abs(sum(TR.feature_importances(model)) - 1.0) < 1e-9
 
 
+def _land(requests, folder, n_files):
+    """Write the requests as files of ascending arrival time, and return the folder."""
+    rows = sorted(requests.collect(), key=lambda r: r.received_at)
+    size = -(-len(rows) // n_files)
+    for start in range(0, len(rows), size):
+        part = requests.sparkSession.createDataFrame(rows[start : start + size], SCORE_REQUESTS_SCHEMA)
+        part.coalesce(1).write.mode("append").parquet(folder)
+    return folder
+
+
 def _made_up_requests(spark):
     # Made-up request stream: retries two minutes apart, a verbatim redelivery
     # and a copy arriving more than an hour after the first.
     t0 = datetime(2026, 1, 5, 10, 0, 0)
-    body = '{"Pclass": 3, "Sex": "male", "Age": 22, "SibSp": 1, "Parch": 0, "Fare": 7.25, "Embarked": "S", "FamilySize": 2, "IsSolo": 0, "Title": "Mr"}'
+    body = '{"Pclass": 2, "Sex": "female", "Age": 41, "SibSp": 0, "Parch": 2, "Fare": 31.5, "Embarked": "C", "FamilySize": 3, "IsSolo": 0, "Title": "Dr"}'
     rows = []
     for i in range(40):
         sent = t0 + timedelta(minutes=7 * i)
@@ -62,7 +71,7 @@ def _made_up_requests(spark):
 
 def test_streaming_first_copies_equal_batch_and_survive_restart(spark, scratch):
     requests = _made_up_requests(spark)
-    landing = land_in_arrival_order(requests, path_join(scratch, "landing"), n_files=4)
+    landing = _land(requests, path_join(scratch, "landing"), n_files=4)
     paths = jobs.StreamPaths(path_join(scratch, "counts"))
     jobs.count_requests_stream(spark, landing, paths, max_files_per_trigger=1)
     jobs.count_requests_stream(spark, landing, paths, max_files_per_trigger=1)
@@ -72,9 +81,27 @@ def test_streaming_first_copies_equal_batch_and_survive_restart(spark, scratch):
 
 def test_hourly_dedup_keeps_copies_an_hour_apart(spark, scratch):
     requests = _made_up_requests(spark)
-    landing = land_in_arrival_order(requests, path_join(scratch, "landing"), n_files=3)
+    landing = _land(requests, path_join(scratch, "landing"), n_files=3)
     paths = jobs.StreamPaths(path_join(scratch, "dedup"))
     jobs.dedup_stream(spark, landing, paths, max_files_per_trigger=1)
     kept = jobs.kept_requests(spark, paths)
     late_copies = len([i for i in range(40) if i % 9 == 0])
     assert kept.count() == 40 + late_copies
+
+
+def test_requests_count_once_however_the_stream_is_cut(spark, scratch):
+    # Made-up requests: one repeated 30 hours later, one whose earliest copy lies in the later file.
+    t0 = datetime(2026, 1, 5, 10, 0, 0)
+    files = [
+        [(1, "a", t0, t0, "null"), (2, "a", t0, t0 + timedelta(minutes=5), "null")],
+        [(1, "a", t0, t0 + timedelta(hours=30), "null"), (2, "b", t0, t0 + timedelta(minutes=1), "null")],
+    ]
+    folder = path_join(scratch, "requests")
+    for rows in files:
+        spark.createDataFrame(rows, SCORE_REQUESTS_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    found = []
+    for name, per_batch in (("single", 1), ("together", None)):
+        paths = jobs.StreamPaths(path_join(scratch, name))
+        jobs.count_requests_stream(spark, folder, paths, max_files_per_trigger=per_batch)
+        found.append(sorted((r.client, r.requests, r.rejected) for r in jobs.request_counts(spark, paths).collect()))
+    assert found[0] == found[1] == [("a", 1, 1), ("b", 1, 1)]
