@@ -62,16 +62,16 @@ def with_folds(df: DataFrame, key: str, n_folds: int = 3, salt: str = FOLD_SALT)
     return df.withColumn("fold", keyed_bucket(key, salt, n_folds))
 
 
-ROWS_PER_PARTITION = 5_000
+ROWS_PER_PARTITION = 100_000
 
 
 def stable_layout(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
-    """Rows hashed by key into partitions of about ROWS_PER_PARTITION and sorted inside each one.
+    """Rows hashed by key into 8 partitions, or more from 8 x ROWS_PER_PARTITION rows, and sorted inside each one.
 
     The layout depends on the rows alone, so a seeded fit gives the same forest on
     any number of cores.
     """
-    n = partitions or max(1, -(-df.count() // ROWS_PER_PARTITION))
+    n = partitions or max(8, -(-df.count() // ROWS_PER_PARTITION))
     return df.repartition(n, key).sortWithinPartitions(key, *[c for c in df.columns if c != key])
 
 
