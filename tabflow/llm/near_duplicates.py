@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.llm.components import connected_components
@@ -82,7 +82,7 @@ def _full_sets(width: int):
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) with the overlap of their full sets and whether they are linked."""
+    """The pairs (a, b) and whether their full sets are similar enough to link them."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
@@ -91,12 +91,56 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         pairs.join(right, "b")
         .join(left, "a")
         .withColumn("shared", shared)
-        .select("a", "b", (F.col("shared") / union).alias("similarity"), (100 * F.col("shared") >= percent * union).alias("linked"))
+        .select("a", "b", (100 * F.col("shared") >= percent * union).alias("linked"))
     )
 
 
-def _sizes_allow(a: Column, b: Column, percent: int) -> Column:
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+def _meetings(spokes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of documents around one centre that may be linked.
+
+    `spokes` has (centre, id, component, apart); a pair needs two components and a
+    document that is apart. Around a centre, shingles are put in order: first those
+    that the centre lacks, rare ones ahead, then those it has. The first shingle
+    that two linked sets share comes early in both, as nearly all of each set must
+    follow it. A document unlike its centre has many shingles that the centre
+    lacks, so it meets only documents that share its rare ones, not the whole group.
+    """
+    own = sets.select("id", F.col("shingles").alias("own"))
+    central = sets.select(F.col("id").alias("centre"), F.col("shingles").alias("central"))
+    n = F.size("own")
+    around = (
+        spokes.join(own, "id")
+        .join(central, "centre")
+        .select(*spokes.columns, n.alias("n"), F.array_except("own", "central").alias("new"), F.array_intersect("own", "central").alias("known"))
+        .withColumn("early", F.col("n") - F.ceil(F.col("n") * percent / 100).cast("int") + 1)
+        .withColumn("known", F.slice("known", F.lit(1), F.greatest(F.col("early") - F.size("new"), F.lit(0))))
+        .checkpoint()
+    )
+    new = around.select("centre", "id", F.explode("new").alias("shingle"))
+    repeated = new.groupBy("centre", "shingle").agg(F.count("*").alias("times")).where("times > 1")
+    found_again = new.join(repeated, ["centre", "shingle"]).groupBy("centre", "id")
+    found_again = found_again.agg(F.array_sort(F.collect_list(F.struct("times", "shingle")))["shingle"].alias("again"))
+    again = F.coalesce("again", F.array().cast("array<bigint>"))
+    entries = (
+        around.join(found_again, ["centre", "id"], "left")
+        .withColumn("alone", F.size("new") - F.size(again))
+        .select(*spokes.columns, "n", "early", "alone", F.posexplode(F.concat(again, "known")).alias("place", "shingle"))
+        .withColumn("place", F.col("place") + F.col("alone"))
+        .where("place < early")
+        .select(*spokes.columns, "shingle", "n", (F.col("n") - F.col("place")).alias("left"))
+        .checkpoint()
+    )
+    x, y = entries.where("apart").alias("x"), entries.alias("y")
+    enough = (100 + percent) * F.least("x.left", "y.left") >= percent * (F.col("x.n") + F.col("y.n"))
+    met = x.join(
+        y,
+        (F.col("x.centre") == F.col("y.centre"))
+        & (F.col("x.shingle") == F.col("y.shingle"))
+        & (F.col("x.component") != F.col("y.component"))
+        & (~F.col("y.apart") | (F.col("x.id") < F.col("y.id")))
+        & enough,
+    )
+    return met.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
 def near_duplicates(
@@ -117,9 +161,10 @@ def near_duplicates(
 
     Documents with equal sets enter the search once. Within a bucket all
     documents are compared with one centre; documents that this leaves outside
-    the centre's component are then compared with the rest of the bucket, except
-    where the triangle inequality on Jaccard distances rules a link out. So a
-    bucket of n near copies costs n comparisons, not n squared.
+    the centre's component are then compared with those around the centre with
+    which they share a shingle early in an order that puts the centre's own
+    shingles last. No link can lie elsewhere, so a bucket of n near copies costs
+    about n comparisons, not n squared.
 
     Null and empty texts have no shingles and are linked with nothing. Rows with
     a null id are kept and linked with nothing. Rows that share an id count as
@@ -146,32 +191,17 @@ def near_duplicates(
     links = near_centre.where("linked").select("a", "b")
     found = connected_components(links)
 
-    # What the centres left apart: members outside the component of their centre.
-    label = F.coalesce("component", "id")
-    placed = members.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("component", label)
-    hubs = found.select(F.col("node").alias("centre"), F.col("component").alias("hub"))
+    # What the centres left apart: documents outside the component of their centre.
     placed = (
-        placed.join(hubs, "centre", "left")
-        .withColumn("hub", F.coalesce("hub", "centre"))
-        .join(near_centre.select(F.col("a").alias("centre"), F.col("b").alias("id"), "similarity"), ["centre", "id"], "left")
-        .where("id != centre")
-        .select("bucket", "id", "n", "component", "similarity", (F.col("component") != F.col("hub")).alias("apart"))
+        near_centre.select(F.col("a").alias("centre"), F.col("b").alias("id"))
+        .join(found.select(F.col("node").alias("id"), "component"), "id", "left")
+        .join(found.select(F.col("node").alias("centre"), F.col("component").alias("hub")), "centre", "left")
+        .select("centre", "id", F.coalesce("component", "id").alias("component"), F.coalesce("hub", "centre").alias("hub"))
+        .select("centre", "id", "component", (F.col("component") != F.col("hub")).alias("apart"))
         .checkpoint()
     )
-    apart, rest = placed.where("apart").alias("x"), placed.alias("y")
-    reach = (100 - percent) / 100 + 1e-9
-    others = (
-        apart.join(
-            rest,
-            (F.col("x.bucket") == F.col("y.bucket"))
-            & (F.col("x.component") != F.col("y.component"))
-            & (~F.col("y.apart") | (F.col("x.id") < F.col("y.id")))
-            & _sizes_allow(F.col("x.n"), F.col("y.n"), percent)
-            & (F.abs(F.col("x.similarity") - F.col("y.similarity")) <= reach),
-        )
-        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
-        .distinct()
-    )
+    crowded = placed.where("apart").select("centre").distinct()
+    others = _meetings(placed.join(crowded, "centre", "left_semi"), sets, percent)
     more = _confirmed(others, sets, percent).where("linked").select("a", "b").checkpoint()
     if not more.isEmpty():
         found = connected_components(links.unionByName(more))
