@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tabflow.session import new_run_folder, path_join
 
+
 def normalised(text: Column) -> Column:
     """The text with every run of white space made one space; null is empty."""
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
@@ -61,7 +62,8 @@ def exact_copies(
     """Find documents whose texts are equal up to the amount of white space.
 
     Returns a row per document: the id, keep_id (the smallest id of its group,
-    which stays), group_size, kept and text_sha256 of the normalised text. Null
+    which stays), group_size, kept, text_sha256 of the normalised text and
+    keep_file, the input file that holds the first text of that digest. Null
     and empty texts are equal. Of rows with a null id, none stays unless the
     whole group has none; rows that repeat an id and text are all marked as
     kept if that id stays. Other columns are ignored.
@@ -77,10 +79,9 @@ def exact_copies(
     known = first_copies(spark, arrivals, folder).checkpoint()
 
     decided = spark.read.parquet(arrivals).join(known, "digest")
-    others = _other_texts(texts.withColumn("digest", digest(F.col("text"))), known, path_join(folder, "others"))
-    if not others.isEmpty():
+    mixed = _different_texts(texts.withColumn("digest", digest(F.col("text"))), path_join(folder, "different"))
+    if not mixed.isEmpty():
         # Groups whose digest stands for several texts: take the texts themselves.
-        mixed = others.select("digest").distinct()
         exact = texts.withColumn("digest", digest(F.col("text"))).join(mixed, "digest", "left_semi")
         exact = exact.groupBy("text").agg(F.min("id").alias("least"), F.count("*").alias("size"))
         exact = exact.select(F.sha2("text", 256).alias("sha256"), "least", "size")
@@ -96,26 +97,20 @@ def exact_copies(
         F.col("copies").alias("group_size"),
         F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.coalesce("sha256", F.lower(F.hex("digest"))).alias("text_sha256"),
+        known["file"].alias("keep_file"),
     )
 
 
-def _other_texts(texts: DataFrame, known: DataFrame, path: str) -> DataFrame:
-    """Digests met again with a text that differs from the first one's.
+def _different_texts(texts: DataFrame, path: str) -> DataFrame:
+    """Digests that stand for more than one text, found by comparing the full texts.
 
-    The kept text is found by its id and file; every other text of the digest is
-    compared with it byte by byte.
+    Texts of a digest are all equal if the smallest equals the greatest. Both are
+    taken within each input partition first, so that a text with very many copies
+    is not gathered in one task.
     """
-    spark = texts.sparkSession
-    again = known.where("copies > 1")
-    hits = path_join(path, "hits")
-    texts.join(again, "digest").select(
-        "digest", "text", (F.col("id").eqNullSafe(F.col("keep_id")) & (texts["file"] == again["file"])).alias("first")
-    ).write.parquet(hits)
-    met = spark.read.parquet(hits)
-    first = met.where("first").groupBy("digest").agg(F.min("text").alias("kept_text"))
-    different = met.join(first, "digest", "left").where(~F.col("text").eqNullSafe(F.col("kept_text")))
-    different.select("digest").distinct().write.parquet(path_join(path, "different"))
-    return spark.read.parquet(path_join(path, "different"))
+    ends = texts.groupBy("digest").agg(F.min("text").alias("least"), F.max("text").alias("greatest"))
+    ends.where("least != greatest").select("digest").write.parquet(path)
+    return texts.sparkSession.read.parquet(path)
 
 
 def without_exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
