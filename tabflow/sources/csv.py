@@ -1,9 +1,8 @@
 """CSV tables: headered part-file folders, folders of independently written parts,
 and single-file reports.
 
-CSV loses information: leading and trailing white space of text is trimmed
-and ``''`` reads back as null. Readers here always take a declared schema and
-check each file's header against it by name (``enforceSchema=False``), so a
+White space around text is kept, but ``''`` may read back as null. Readers here
+always take a declared schema and check each file's header against it by name (``enforceSchema=False``), so a
 file whose columns were reordered fails instead of silently swapping values.
 """
 
