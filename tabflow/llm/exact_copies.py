@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabflow.llm.row_keys import with_row_key
 from tabflow.session import new_run_folder, path_join
 
 
@@ -114,6 +115,10 @@ def _different_texts(texts: DataFrame, path: str) -> DataFrame:
 
 
 def without_exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents left when the first of each group of equal texts stays."""
-    dropped = exact_copies(docs, id_column, text_column).where("not kept").select(id_column)
-    return docs.join(dropped, id_column, "left_anti")
+    """The rows left when one of each group of equal texts stays, that with the smallest id.
+
+    Rows are judged one by one, also where ids are null or repeated.
+    """
+    rows, key = with_row_key(docs, id_column)
+    dropped = exact_copies(rows, key, text_column).where("not kept").select(key)
+    return rows.join(dropped, key, "left_anti").select(docs.columns)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.llm.components import connected_components
+from tabflow.llm.row_keys import with_row_key
 from tabflow.llm.shingles import shingle_sets
 from tabflow.llm.words import mix
 from tabflow.session import checkpoint_root, share_package
@@ -218,7 +219,10 @@ def near_duplicates(
 
 
 def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """The documents left when one of each group of near-duplicates stays."""
-    decided = near_duplicates(docs, id_column, **options)
-    dropped = decided.where(~F.col("kept")).select(id_column)
-    return docs.join(dropped, id_column, "left_anti")
+    """The rows left when one of each group of near-duplicates stays, that with the smallest id.
+
+    Rows are judged one by one, also where ids are null or repeated.
+    """
+    rows, key = with_row_key(docs, id_column)
+    dropped = near_duplicates(rows, key, **options).where("not kept").select(key)
+    return rows.join(dropped, key, "left_anti").select(docs.columns)
