@@ -71,6 +71,11 @@ def passes_luhn(digits: Column) -> Column:
     return F.aggregate(places, F.lit(0), add) % 10 == 0
 
 
+def _long_enough(span: Column) -> Column:
+    """Whether a number has as many digits as cards have."""
+    return F.length(_digits(span["value"])).between(13, 19)
+
+
 def _holds(kind: str) -> Callable[[Column], Column]:
     """The test that a match of a kind must pass."""
 
@@ -80,7 +85,7 @@ def _holds(kind: str) -> Callable[[Column], Column]:
             too_long = F.lit(256)
             return F.forall(F.split(span["value"], r"\."), lambda part: F.coalesce(part.try_cast("int"), too_long) <= 255)
         if kind == "card":
-            return F.when(F.length(digits).between(13, 19), passes_luhn(digits)).otherwise(False)
+            return F.when(_long_enough(span), passes_luhn(digits)).otherwise(False)
         if kind == "phone":
             return F.length(digits).between(9, 15)
         return F.lit(True)
@@ -92,6 +97,10 @@ def _listed(kind: str, found: Column) -> Column:
     return F.transform(found, lambda span: F.concat_ws(":", F.lit(kind), span["start"], span["end"]))
 
 
+def _mentions(found: Column, seed: bool = False, identifier: bool = True) -> Column:
+    return F.transform(found, lambda span: span.withField("seed", F.lit(seed)).withField("identifier", F.lit(identifier)))
+
+
 def trusted_patterns(mentions: DataFrame, rounds: int = 3, confidence: float = 0.8) -> DataFrame:
     """Patterns that mostly precede personal data.
 
@@ -128,23 +137,23 @@ def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     text = F.coalesce(F.col("text"), F.lit(""))
     found = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     for kind, pattern in KINDS.items():
-        matched = F.when(text.contains(_NEEDS[kind]), spans(text, pattern)).otherwise(F.array().cast(SPAN))
+        matched = F.when(text.contains(_NEEDS[kind]), spans(text, pattern, context=True)).otherwise(F.array().cast(SPAN))
         found = found.withColumn(kind, F.filter(matched, _holds(kind)))
+        if kind == "card":
+            found = found.withColumn("no_cards", F.filter(matched, lambda span: _long_enough(span) & ~_holds("card")(span)))
     found = found.withColumn("others", spans(text, IDENTIFIER, context=True)).drop("text")
     found = found.withColumn("row", F.monotonically_increasing_id()).checkpoint()
 
     known = F.concat(*KINDS)
-    mentions = found.select("row", known.alias("known"), F.explode("others").alias("span")).select(
-        "row",
-        F.col("span.start").alias("start"),
-        F.col("span.end").alias("end"),
-        F.col("span.value").alias("value"),
-        F.col("span.before").alias("before"),
-        F.exists("known", lambda seed: (seed["start"] < F.col("span.end")) & (seed["end"] > F.col("span.start"))).alias("seed"),
-    )
-    mentions = mentions.where("before != ''")
+
+    def apart(span: Column) -> Column:
+        return ~F.exists(known, lambda seed: (seed["start"] < span["end"]) & (seed["end"] > span["start"]))
+
+    # Numbers that only look like cards speak against the words before them, also when written in groups.
+    mentions = _mentions(known, seed=True), _mentions(F.filter("others", apart)), _mentions(F.col("no_cards"), identifier=False)
+    mentions = found.select("row", F.inline(F.concat(*mentions))).where("before != ''")
     patterns = trusted_patterns(mentions, confidence=confidence)
-    added = mentions.where("not seed").join(patterns, "before", "left_semi").groupBy("row")
+    added = mentions.where("identifier and not seed").join(patterns, "before", "left_semi").groupBy("row")
     added = added.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("added"))
 
     base = reduce(F.concat, [_listed(kind, F.col(kind)) for kind in KINDS])
