@@ -218,7 +218,7 @@ def latest_version_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace.fresh(spark, "report")
     rows = latest_registered(spark, data_dir)
     path = write_single_csv(rows, report_path(ws.reports, "latest_versions"), order_by=["name"])
-    return read_csv(spark, path, LATEST_VERSION_SCHEMA)
+    return read_csv(spark, path, LATEST_VERSION_SCHEMA, keep_space=True)
 
 
 LATEST_VERSION_SCHEMA = T.StructType(

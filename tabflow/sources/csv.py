@@ -1,9 +1,11 @@
 """CSV tables: headered part-file folders, folders of independently written parts,
 and single-file reports.
 
-White space around text is kept, but ``''`` may read back as null. Readers here
-always take a declared schema and check each file's header against it by name (``enforceSchema=False``), so a
-file whose columns were reordered fails instead of silently swapping values.
+Files are written as they are. Tables are read back with the white space around
+text gone and ``''`` as null, so that `` female`` and ``female`` are one category;
+reports can be read with ``keep_space``. A file's header is checked by name against
+the declared or inferred schema (``enforceSchema=False``), so a file whose columns
+were reordered fails instead of silently swapping values.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def write_csv(df: DataFrame, path: str, **options: str) -> str:
@@ -34,15 +37,37 @@ def write_csv(df: DataFrame, path: str, **options: str) -> str:
     return path
 
 
-def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType, **options: str) -> DataFrame:
-    """Read a headered CSV file or folder with a declared schema; headers must match it by name."""
-    return (
-        spark.read.schema(schema)
-        .options(**{**CSV_OPTIONS, "enforceSchema": "false", "mode": "FAILFAST", **options})
-        .csv(path)
+def _reader(spark: SparkSession, keep_space: bool, options: dict[str, str]):
+    space = "false" if keep_space else "true"
+    outer = {"ignoreLeadingWhiteSpace": space, "ignoreTrailingWhiteSpace": space}
+    return spark.read.options(**{**CSV_OPTIONS, **outer, "enforceSchema": "false", "mode": "FAILFAST", **options})
+
+
+def _trimmed(df: DataFrame) -> DataFrame:
+    """Text without outer white space, which the CSV reader keeps inside quotes; ``''`` becomes null."""
+    return df.select(
+        *[
+            F.nullif(F.trim(F.col(f"`{f.name}`"), F.lit(WHITE_SPACE)), F.lit("")).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f"`{f.name}`")
+            for f in df.schema.fields
+        ]
     )
 
 
+def read_csv(
+    spark: SparkSession, path: str | list[str], schema: T.StructType, keep_space: bool = False, **options: str
+) -> DataFrame:
+    """Read a headered CSV file or folder with a declared schema; headers must match it by name."""
+    table = _reader(spark, keep_space, options).schema(schema).csv(path)
+    return table if keep_space else _trimmed(table)
+
+
+def read_inferred_csv(spark: SparkSession, path: str | list[str], **options: str) -> DataFrame:
+    """Read a headered CSV table whose column types follow from its values, at the cost of one more pass."""
+    return _trimmed(_reader(spark, False, {"inferSchema": "true", **options}).csv(path))
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
