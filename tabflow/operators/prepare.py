@@ -9,6 +9,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
+from pyspark import keyword_only
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -115,6 +119,39 @@ def fill_sentinel(df: DataFrame, column: str, sentinel: str = "Unknown") -> Data
     return fill_constant(df, {column: sentinel})
 
 
+class FittedPreparation(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """What preparation learnt from its fitting rows, as a pipeline stage that is saved with a model.
+
+    Adds the derived fields and fills ``means`` (null and NaN) and ``constants``
+    (null and ``''``). Other rows get the same values later, one at a time or
+    all at once, without the fitting rows.
+    """
+
+    means = Param(Params._dummy(), "means", "number that replaces null and NaN, by column", TypeConverters.identity)
+    constants = Param(Params._dummy(), "constants", "text that replaces null and '', by column", TypeConverters.identity)
+
+    @keyword_only
+    def __init__(self, *, means: Mapping[str, float] | None = None, constants: Mapping[str, str] | None = None):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        filled = fill_with_values(add_derived_fields(dataset), self.getOrDefault(self.means))
+        return fill_blank(filled, self.getOrDefault(self.constants))
+
+
+def fit_preparation(
+    df: DataFrame, mean_columns: Iterable[str], constants: Mapping[str, str]
+) -> FittedPreparation:
+    """Take the means of ``df``; a column without values is an error."""
+    return FittedPreparation(means=fit_means(df, mean_columns), constants=dict(constants))
+
+
+def with_preparation(preparation: FittedPreparation, model: PipelineModel) -> PipelineModel:
+    """``model`` for raw rows: they are prepared first, with the values of the training rows."""
+    return PipelineModel(stages=[preparation, *model.stages])
+
+
 def drop_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Remove the named columns and keep all others in order."""
     return df.drop(*columns)

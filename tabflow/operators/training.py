@@ -57,6 +57,18 @@ def keyed_split(df: DataFrame, key: str, seed: int = HOLDOUT_SEED, holdout_from:
     return df.where(bucket < holdout_from), df.where(bucket >= holdout_from)
 
 
+def with_random_side(stored: DataFrame, seed: int = HOLDOUT_SEED, holdout_share: float = 0.2) -> DataFrame:
+    """Add ``side`` to a stored Parquet table without a key, drawn for each row on its own.
+
+    The draw hashes the row's file and its place there, not its values. So equal
+    rows are drawn separately, and a rerun on the same files gives the same sides
+    however the scan is cut. ``stored`` must read the files directly.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    draw = F.pmod(place, F.lit(1 << 40)) / F.lit(float(1 << 40))
+    return stored.select("*", F.when(draw < holdout_share, F.lit("holdout")).otherwise(F.lit("train")).alias("side"))
+
+
 def with_folds(df: DataFrame, key: str, n_folds: int = 3, salt: str = FOLD_SALT) -> DataFrame:
     """Add ``fold`` in ``0..n_folds-1`` from a hash of the key salted apart from the holdout split."""
     return df.withColumn("fold", keyed_bucket(key, salt, n_folds))

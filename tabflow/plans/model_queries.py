@@ -17,7 +17,7 @@ from tabflow.plans import training_jobs as J
 from tabflow.plans.preparation import prepare_dataset, prepare_from_folder
 from tabflow.plans.workspace import Workspace
 from tabflow.sources.csv import read_csv, report_path, write_single_csv
-from tabflow.sources.models import load_model
+from tabflow.sources.models import load_model, raw_rows_path
 from tabflow.sources.tables import read_passengers, read_table
 
 SPEC = E.PASSENGER_FEATURES
@@ -33,6 +33,11 @@ def holdout_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select("PassengerId", "bucket", "side")
 
 
+def keyless_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled rows without their key, each drawn for the holdout on its own."""
+    return TR.with_random_side(read_table(spark, data_dir, "passengers")).drop(SPEC.key)
+
+
 def fold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validation fold (0-2) of every labelled row outside the holdout."""
     fit_rows, _ = TR.keyed_split(read_table(spark, data_dir, "passengers"), SPEC.key)
@@ -157,7 +162,7 @@ def _train(spark: SparkSession, data_dir: str, label: str):
     ws = Workspace.fresh(spark, label)
     prepared = prepare_from_folder(spark, data_dir, ws.prepared)
     versions = read_table(spark, data_dir, "model_versions")
-    outcome = J.train_and_evaluate(prepared.train, ws, versions)
+    outcome = J.train_and_evaluate(prepared.train, ws, versions, preparation=prepared.preparation)
     return ws, prepared, versions, outcome
 
 
@@ -170,14 +175,23 @@ def trained_and_evaluated(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prepared test row scored by the model the training job saved."""
     _, prepared, _, outcome = _train(spark, data_dir, "score-batch")
-    model = load_model(outcome.model_path)
-    return TR.scored(model, prepared.test).select(
+    return _predictions(load_model(outcome.model_path), prepared.test)
+
+
+def _predictions(model, rows: DataFrame) -> DataFrame:
+    return TR.scored(model, rows).select(
         "PassengerId",
         F.col("prediction_1").alias("prediction"),
         F.col("probability_1").alias("probability"),
     )
 
 
+def raw_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unlabelled row as delivered, scored by a trained model that prepares it itself."""
+    _, _, _, outcome = _train(spark, data_dir, "score-raw")
+    return _predictions(load_model(raw_rows_path(outcome.model_path)), read_table(spark, data_dir, "passengers_new"))
+
+
 def retrained(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare, then train and register one new version; the job's row with ``step = 'trained'``."""
     ws = Workspace.fresh(spark, "retrain")

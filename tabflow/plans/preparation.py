@@ -16,10 +16,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabflow.operators import prepare as P
 from tabflow.session import new_run_folder, path_join
-from tabflow.sources.tables import read_passengers, read_table
+from tabflow.sources.csv import read_inferred_csv, write_csv
+from tabflow.sources.tables import PASSENGERS_SCHEMA, UNLABELLED_SCHEMA, read_passengers, read_table
 
 LABEL = "Survived"
 IMPUTED = ("Age", "Fare")
@@ -35,10 +37,11 @@ PREPARED_COLUMNS = [
 
 @dataclass(frozen=True)
 class PreparedTables:
-    """Both prepared sides, and where they were written (if they were)."""
+    """Both prepared sides, how they were prepared, and where they were written (if they were)."""
 
     train: DataFrame
     test: DataFrame
+    preparation: P.FittedPreparation
     train_path: str | None = None
     test_path: str | None = None
 
@@ -49,8 +52,10 @@ class PreparedTables:
         )
 
 
-def prepare_stacked(labelled: DataFrame, unlabelled: DataFrame, fit_on: str = "pooled") -> DataFrame:
-    """The prepared rows of both tables, stacked and tagged, lazily.
+def prepare_stacked(
+    labelled: DataFrame, unlabelled: DataFrame, fit_on: str = "pooled"
+) -> tuple[DataFrame, P.FittedPreparation]:
+    """The prepared rows of both tables, stacked and tagged, lazily, and the fitted preparation.
 
     Only the two means are computed eagerly (one aggregate over the fitting rows).
     """
@@ -58,14 +63,12 @@ def prepare_stacked(labelled: DataFrame, unlabelled: DataFrame, fit_on: str = "p
         raise ValueError("fit_on must be 'pooled' or 'train'")
     stacked = P.stack_tagged({"train": labelled, "test": unlabelled})
     fitting = stacked if fit_on == "pooled" else labelled
-    means = P.fit_means(fitting, IMPUTED)
-    out = P.add_derived_fields(stacked)
-    out = P.fill_with_values(out, means)
-    out = P.fill_blank(out, CONSTANT_FILLS)
+    preparation = P.fit_preparation(fitting, IMPUTED, CONSTANT_FILLS)
+    out = preparation.transform(stacked)
     for column, sentinel in SENTINELS.items():
         out = P.fill_sentinel(out, column, sentinel)
     out = P.drop_columns(out, DROPPED)
-    return out.select(*PREPARED_COLUMNS)
+    return out.select(*PREPARED_COLUMNS), preparation
 
 
 def prepare_dataset(
@@ -78,26 +81,42 @@ def prepare_dataset(
     """Prepare both sides; with ``out_dir``, write them (replacing earlier output) and read them back.
 
     Writing cuts the lineage, so training reads compact files instead of
-    recomputing the cleaning plan for every fit.
+    recomputing the cleaning plan for every fit. ``fmt`` is ``parquet`` or ``csv``.
     """
-    stacked = prepare_stacked(labelled, unlabelled, fit_on)
+    stacked, preparation = prepare_stacked(labelled, unlabelled, fit_on)
     train = P.split_by_tag(stacked, "train")
     test = P.split_by_tag(stacked, "test", drop=[LABEL])
     if out_dir is None:
-        return PreparedTables(train, test)
-    spark = labelled.sparkSession
+        return PreparedTables(train, test, preparation)
     train_path = path_join(out_dir, "train_processed")
     test_path = path_join(out_dir, "test_processed")
-    writer_options = {"header": "true"} if fmt == "csv" else {}
+    written = []
     for frame, path in ((train, train_path), (test, test_path)):
-        frame.write.mode("overwrite").options(**writer_options).format(fmt).save(path)
-    if fmt == "csv":
-        train_back = spark.read.schema(train.schema).options(**writer_options).csv(train_path)
-        test_back = spark.read.schema(test.schema).options(**writer_options).csv(test_path)
-    else:
-        train_back = spark.read.parquet(train_path)
-        test_back = spark.read.parquet(test_path)
-    return PreparedTables(train_back, test_back, train_path, test_path)
+        if fmt == "csv":
+            write_csv(frame, path)
+            written.append(declared(read_inferred_csv(labelled.sparkSession, path), frame.schema))
+        else:
+            frame.write.mode("overwrite").parquet(path)
+            written.append(labelled.sparkSession.read.parquet(path))
+    return PreparedTables(*written, preparation, train_path, test_path)
+
+
+def declared(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """The columns of ``schema`` by name and in its types, which inferred ones may be narrower than.
+
+    A missing column, or a value that its type can't hold, is an error.
+    """
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def prepare_csv(spark: SparkSession, labelled_path: str, unlabelled_path: str, out_dir: str) -> PreparedTables:
+    """Prepare raw extracts as they arrive: headered CSV tables without a declared schema, in any column order.
+
+    Each side is written as a headered CSV folder, replacing earlier output.
+    """
+    labelled = declared(read_inferred_csv(spark, labelled_path), PASSENGERS_SCHEMA)
+    unlabelled = declared(read_inferred_csv(spark, unlabelled_path), UNLABELLED_SCHEMA)
+    return prepare_dataset(labelled, unlabelled, out_dir, fmt="csv")
 
 
 def prepare_from_folder(spark: SparkSession, data_dir: str, out_dir: str, fit_on: str = "pooled") -> PreparedTables:
@@ -198,6 +217,13 @@ def prepared_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepared.stacked()
 
 
+def prepared_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver both raw tables as CSV folders and prepare them from there into CSV folders; both sides, tagged."""
+    folder = new_run_folder(spark, "prepare-csv")
+    raw = [write_csv(read_table(spark, data_dir, name), path_join(folder, name)) for name in ("passengers", "passengers_new")]
+    return prepare_csv(spark, *raw, folder).stacked().select(*PREPARED_COLUMNS)
+
+
 def prepared_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count of the prepared labelled side; an empty side is an error."""
     prepared = prepare_dataset(*read_passengers(spark, data_dir))

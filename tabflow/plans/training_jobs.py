@@ -5,7 +5,8 @@ picks a (numTrees, maxDepth) point by 3-fold cross-validated AUC on the other
 rows, refits it on all of them, scores the holdout (one aggregate gives the
 confusion counts and the exact AUC), saves the model replacing the earlier
 copy, appends a run record and registers the model as the next version of its
-name. The holdout is never seen by tuning or by the saved model.
+name. Given the fitted preparation, it also saves a variant of the model that takes
+raw rows. The holdout is never seen by tuning or by the saved model.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from tabflow.operators import registry as R
 from tabflow.operators.drift import drift_report
 from tabflow.operators.encoding import PASSENGER_FEATURES, FeatureSpec
 from tabflow.operators.metrics import binary_metrics
-from tabflow.operators.prepare import require_rows
+from tabflow.operators.prepare import FittedPreparation, require_rows, with_preparation
 from tabflow.operators.training import (
     FOREST_SEED,
     GRID,
@@ -38,7 +39,7 @@ from tabflow.operators.training import (
 )
 from tabflow.plans.preparation import PreparedTables, prepare_dataset
 from tabflow.plans.workspace import Workspace, read_if_exists, registry_view
-from tabflow.sources.models import save_model
+from tabflow.sources.models import raw_rows_path, save_model
 
 MODEL_NAME = "survival_rf"
 
@@ -102,6 +103,7 @@ def train_and_evaluate(
     seed: int = FOREST_SEED,
     model_name: str = MODEL_NAME,
     parallelism: int | None = None,
+    preparation: FittedPreparation | None = None,
 ) -> TrainingOutcome:
     """Tune, evaluate, save, log and register; see the module docstring."""
     spark = train_side.sparkSession
@@ -114,6 +116,8 @@ def train_and_evaluate(
     metrics = evaluate_holdout(model, holdout, spec.label)
     result = {"num_trees": best.num_trees, "max_depth": best.max_depth, **metrics}
     model_path = save_model(model, ws.model(model_name))
+    if preparation is not None:
+        save_model(with_preparation(preparation, model), raw_rows_path(model_path))
     run_id = uuid.uuid4().hex
     R.append_run(
         spark,
@@ -163,7 +167,9 @@ def retrain(
     try:
         prepared = prepare_dataset(labelled, unlabelled, out_dir=ws.prepared)
         step = "train"
-        training = train_and_evaluate(prepared.train, ws, versions, **training_options)
+        training = train_and_evaluate(
+            prepared.train, ws, versions, preparation=prepared.preparation, **training_options
+        )
     except Exception as exc:
         if log_failure:
             detail = f"{step}: {type(exc).__name__}: {exc}"

@@ -29,6 +29,11 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def raw_rows_path(model_path: str) -> str:
+    """Where the variant of a saved model lies that prepares raw rows itself."""
+    return f"{model_path}_with_preparation"
+
+
 @dataclass(frozen=True)
 class LoadedModel:
     model: PipelineModel
