@@ -58,3 +58,11 @@ def keyed_bucket(key: str | Column, salt: str | int, modulus: int = 100) -> Colu
 def holdout_side(bucket: str | Column, holdout_from: int = 80) -> Column:
     """``'holdout'`` for buckets at or above ``holdout_from``, else ``'train'``."""
     return F.when(_col(bucket) >= holdout_from, F.lit("holdout")).otherwise(F.lit("train"))
+
+
+def utc_midnight(moment: str | Column, unit: str = "day") -> Column:
+    """The start of the UTC day or month that holds a timestamp, whatever the session's time zone."""
+    epoch = F.lit("1970-01-01").cast("date")
+    day = F.date_add(epoch, F.floor(F.unix_micros(_col(moment)) / F.lit(86_400_000_000)).cast("int"))
+    first = day if unit == "day" else F.trunc(day, unit)
+    return F.timestamp_seconds(F.date_diff(first, epoch).cast("bigint") * 86_400)

@@ -75,6 +75,13 @@ def latest_source(versions: DataFrame, name: str) -> str | None:
     return None if row is None else row["source"]
 
 
+def champion_below(versions: DataFrame, name: str, challenger: int) -> tuple[int, str] | None:
+    """Version number and source of the READY version of ``name`` with the highest number below ``challenger``."""
+    ready = versions.where((F.col("name") == name) & (F.col("status") == "READY"))
+    row = latest_versions(ready.where(whole_number(F.col("version")) < challenger)).first()
+    return None if row is None else (row["version"], row["source"])
+
+
 def next_version(versions: DataFrame, name: str) -> int:
     """1 + the highest whole-number version of ``name``, or 1."""
     row = versions.where(F.col("name") == F.lit(name)).agg(F.max(whole_number(F.col("version"))).alias("v")).first()

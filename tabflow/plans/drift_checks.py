@@ -9,12 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabflow.operators import binned_drift as B
 from tabflow.operators import drift as D
 from tabflow.plans.preparation import prepare_dataset
 from tabflow.sources.tables import read_passengers
 
 DRIFT_FEATURES = ("Age", "Fare", "Pclass")
 ALL_NUMERIC_FEATURES = ("Pclass", "Age", "SibSp", "Parch", "Fare", "FamilySize", "IsSolo")
+MODEL_NUMBERS = ("Age", "Fare", "Pclass", "FamilySize", "IsSolo")
+MODEL_CATEGORIES = ("Sex", "Embarked", "Title")
 QUANTILE_FEATURES = ("Age", "Fare")
 QUANTILE_PROBABILITIES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
@@ -77,3 +80,15 @@ def prepared_drift_all_features(spark: SparkSession, data_dir: str) -> DataFrame
     """KS test of every numeric column shared by the prepared sides."""
     prepared = prepare_dataset(*read_passengers(spark, data_dir))
     return D.drift_report(prepared.train, prepared.test, ALL_NUMERIC_FEATURES)
+
+
+def prepared_categorical_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chi-square test of the model's categories: prepared train side vs prepared test side."""
+    prepared = prepare_dataset(*read_passengers(spark, data_dir))
+    return B.categorical_drift(prepared.train, prepared.test, MODEL_CATEGORIES)
+
+
+def prepared_population_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population stability index of the model's numbers: prepared train side vs prepared test side."""
+    prepared = prepare_dataset(*read_passengers(spark, data_dir))
+    return B.population_stability(prepared.train, prepared.test, MODEL_NUMBERS)
