@@ -13,6 +13,7 @@ from tabflow.llm.neighbours import nearest_neighbours
 from tabflow.llm.packing import pack_documents
 from tabflow.llm.personal_data import personal_data
 from tabflow.llm.quality import quality_scores
+from tabflow.llm.ranked_search import search_items
 from tabflow.llm.toxicity import toxicity_scores
 from tabflow.llm.url_filter import Rule, judge_urls
 from tabflow.session import path_join
@@ -100,3 +101,8 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     learn = kept_for_learning(7, 2)
     scored = text_scores(_table(spark, data_dir, "documents"), learn)
     return scored.select("doc_id", (~learn).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, which shows where the benchmark leaked."""
+    return search_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
