@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabflow.llm.exact_copies import exact_copies
 from tabflow.llm.language_model import text_scores
+from tabflow.llm.line_quality import line_quality
 from tabflow.llm.mixing import count_words, mix_sources
 from tabflow.llm.near_duplicates import near_duplicates
 from tabflow.llm.neighbours import nearest_neighbours
@@ -106,3 +107,8 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best, which shows where the benchmark leaked."""
     return search_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def judged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge all documents by repetition, and by lines that more than ten documents of a source share."""
+    return line_quality(_table(spark, data_dir, "documents")).drop("removed")
