@@ -20,8 +20,9 @@ from tokenizers import Tokenizer
 
 from tabflow.llm.words import Block, blocks
 
-MAX_WORDS = 1_000_000
-WORDS_AT_ONCE = 1_000_000
+#: Bounds of what a worker holds: words whose ids it remembers, and words it looks up at once.
+MAX_WORDS = 250_000
+WORDS_AT_ONCE = 250_000
 
 
 def _byte_letters() -> dict[int, str]:
