@@ -34,7 +34,7 @@ HOLDOUT_SEED = 42
 HOLDOUT_FROM = 80
 FOLD_SALT = "fold"
 FOREST_SEED = 7
-# Grid and sweep points of the original pipeline: (numTrees, maxDepth).
+# Grid and sweep points: (numTrees, maxDepth).
 GRID = ((15, 6), (15, 12), (30, 6), (30, 12))
 SWEEP = ((10, 5), (20, 10))
 

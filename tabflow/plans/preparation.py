@@ -3,7 +3,7 @@
 ``prepare_dataset`` tags both raw tables, stacks them by name, derives
 FamilySize, IsSolo and Title, imputes Age and Fare with means, fills Embarked,
 drops identifying columns and splits the sides again. The means are pooled over
-both tables by default, like the original pipeline; ``fit_on='train'`` takes
+both tables by default; ``fit_on='train'`` takes
 them from the labelled rows only, so unlabelled rows cannot leak into training.
 
 The functions at the bottom take ``(spark, data_dir)`` and run one step of the
