@@ -284,6 +284,11 @@ def _fault(text: Column, seen_before: Column) -> Column:
     return F.when(last == "", BLANK).when(seen_before, DUPLICATE).when(~last.isin(".", "!", "?"), TRUNCATED)
 
 
+def _is_copy() -> Column:
+    """Puts a turn before its copies of the same number."""
+    return F.coalesce(F.col("fault") == DUPLICATE, F.lit(False))
+
+
 class ConversationRepair:
     """Repairs of all conversations in a table of turns (conv_id, turn, role, text).
 
@@ -313,7 +318,7 @@ class ConversationRepair:
         marked.write.parquet(path)
         self.rows = spark.read.parquet(path)
 
-        lined_up = self.rows.orderBy(*ORDER, "fault").select("conv_id", "turn", F.substring("role", 1, 1).alias("initial"), "fault")
+        lined_up = self.rows.orderBy(*ORDER, _is_copy()).select("conv_id", "turn", F.substring("role", 1, 1).alias("initial"), "fault")
         pieces = lined_up.mapInArrow(_parse, PIECE)
         if conversations is not None:
             ids = conversations.select(F.col("conv_id").cast("long").alias("conv_id")).distinct()
@@ -327,7 +332,7 @@ class ConversationRepair:
         none = F.lit(None).cast("string")
         audits = self.report.select("conv_id", "audit", none.alias("role"), none.alias("text"), F.lit(None).cast("long").alias("turn"), F.lit(None).cast("long").alias("text_hash"), none.alias("fault"), F.lit(0).alias("kind"))
         rows = self.rows.select("conv_id", none.alias("audit"), "role", "text", "turn", "text_hash", "fault", F.lit(1).alias("kind"))
-        both = audits.unionByName(rows).repartition("conv_id").sortWithinPartitions("conv_id", "kind", *ORDER[1:], "fault")
+        both = audits.unionByName(rows).repartition("conv_id").sortWithinPartitions("conv_id", "kind", *ORDER[1:], _is_copy())
         return both.select("conv_id", "audit", "role", "text")
 
     def repaired(self) -> DataFrame:

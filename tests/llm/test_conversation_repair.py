@@ -109,6 +109,13 @@ def test_table_of_odd_conversations(spark, partitions):
     assert left == {k: out for k, (_, out) in expected.items()}
 
 
+def test_a_copy_follows_its_turn(spark):
+    # Made-up turns: the first one ends inside a sentence and is repeated under the same number.
+    rows = [(1, 0, "user", "and then"), (1, 0, "user", "and then"), (1, 1, "assistant", "Yes.")]
+    found = ConversationRepair(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).report.first()
+    assert (found.duplicate, found.truncated, found.cost, found.audit) == (1, 1, 7, "KDK")
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert ConversationRepair(empty).report_with_digests().count() == 0
