@@ -27,34 +27,91 @@ KINDS = {
 }
 #: A text without this can't hold the kind.
 _NEEDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
-#: Words of 6 to 80 characters with a digit near their start.
-IDENTIFIER = r"(?<![A-Za-z0-9._/+@-])(?=[^0-9\x20\x09-\x0D]{0,40}[0-9])[A-Za-z0-9._/+@-]{6,80}+(?![A-Za-z0-9._/+@-])"
+#: Words of 6 characters or more with a digit.
+IDENTIFIER = r"(?<![A-Za-z0-9._/+@-])(?=[A-Za-z._/+@-]*+[0-9])[A-Za-z0-9._/+@-]{6,}+"
+#: Running totals are taken in chunks of this many values, as each value copies its chunk's totals.
+CHUNK = 256
 SPAN = "array<struct<start:int,end:int,value:string,before:string>>"
 
 
-def spans(text: Column, pattern: str, context: bool = False) -> Column:
-    """Leftmost non-overlapping matches with their place in code points.
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column], first: int) -> Column:
+    """For each integer of an array, it and all before it combined, starting from `first`."""
+
+    def totals(part: Column) -> Column:
+        """`first`, then the running totals of the part."""
+        return F.aggregate(part, F.array(F.lit(first)), lambda sums, x: F.concat(sums, F.array(combine(F.element_at(sums, -1), x))))
+
+    def joined(chunks: Column) -> Column:
+        before = totals(F.transform(chunks, lambda sums: F.element_at(sums, -1)))
+        shifted = F.zip_with(
+            chunks,
+            F.slice(before, 1, F.size(chunks)),
+            lambda sums, sofar: F.transform(F.slice(sums, 2, CHUNK), lambda total: combine(sofar, total)),
+        )
+        return F.flatten(shifted)
+
+    def chunked(numbers: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(numbers), F.lit(1)), F.lit(CHUNK))
+        return F.transform(starts, lambda start: totals(F.slice(numbers, start, CHUNK)))
+
+    return bound(bound(values, chunked), joined)
+
+
+def _words_before(gap: Column) -> Column:
+    """The last two words of the text before a match, in lower case."""
+    return F.lower(F.reverse(F.regexp_extract(F.reverse(gap), r"^(?:[\x20\x09-\x0D]++[^\x20\x09-\x0D]++){2}", 0)))
+
+
+def spans(text: Column, pattern: str) -> Column:
+    """Leftmost non-overlapping matches with their place in code points and the two words before.
 
     Splitting the text by the same pattern gives the lengths between matches.
-    With `context` each match has the two words before it, in lower case.
     """
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
+    parts = F.zip_with(
+        F.split(text, pattern, -1),
+        matches,
+        lambda gap, match: F.struct(F.length(gap) + F.length(match), match, _words_before(gap)).cast("struct<size:int,value:string,before:string>"),
+    )
+
+    def placed(found: Column) -> Column:
+        ends = running(F.transform(found, lambda part: part["size"]), lambda total, size: total + size, 0)
+        return F.zip_with(
+            found, ends, lambda part, end: F.struct(end - F.length(part["value"]), end, part["value"], part["before"])
+        ).cast(SPAN)
+
+    # What follows the last match has none of its own.
+    found = bound(F.filter(parts, lambda part: part["value"].isNotNull()), placed)
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(SPAN))
 
-    def words_before(gap: Column) -> Column:
-        return F.lower(F.regexp_extract(F.right(gap, F.lit(80)), r"((?:[^\x20\x09-\x0D]+[\x20\x09-\x0D]+){2})$", 1))
 
-    parts = F.zip_with(F.slice(gaps, 1, F.size(gaps) - 1), matches, lambda gap, match: F.struct(gap.alias("gap"), match.alias("value")))
+def apart(others: Column, known: Column) -> Column:
+    """The spans of `others` that share no character with one of `known`, by start.
 
-    def add(found: Column, part: Column) -> Column:
-        start = found["at"] + F.length(part["gap"])
-        end = start + F.length(part["value"])
-        before = words_before(part["gap"]) if context else F.lit("")
-        span = F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"), before.alias("before"))
-        return F.struct(end.alias("at"), F.concat(found["spans"], F.array(span)).alias("spans"))
+    Sorted by start, a span meets a known one before it if the greatest end so far
+    lies behind its start, and one after it if the next start lies before its end.
+    """
+    never = 2**31 - 1
+
+    def marked(found: Column, seed: bool) -> Column:
+        return F.transform(found, lambda span: span.withField("known", F.lit(seed)))
 
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(parts, nothing, add, lambda found: found["spans"])).otherwise(F.array().cast(SPAN))
+    def free(ordered: Column) -> Column:
+        ends = running(F.transform(ordered, lambda s: F.when(s["known"], s["end"]).otherwise(0)), F.greatest, 0)
+        starts = F.reverse(F.transform(ordered, lambda s: F.when(s["known"], s["start"]).otherwise(never)))
+        limits = F.zip_with(ends, F.reverse(running(starts, F.least, never)), lambda behind, ahead: F.struct(behind.alias("behind"), ahead.alias("ahead")))
+        judged = F.zip_with(
+            ordered, limits, lambda s, at: F.when(~s["known"] & (at["behind"] <= s["start"]) & (at["ahead"] >= s["end"]), s.dropFields("known"))
+        )
+        return F.filter(judged, lambda span: span.isNotNull())
+
+    together = F.sort_array(F.concat(marked(others, False), marked(known, True)))
+    return F.when(F.size(others) > 0, bound(together, free)).otherwise(others)
 
 
 def _digits(value: Column) -> Column:
@@ -137,20 +194,17 @@ def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     text = F.coalesce(F.col("text"), F.lit(""))
     found = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     for kind, pattern in KINDS.items():
-        matched = F.when(text.contains(_NEEDS[kind]), spans(text, pattern, context=True)).otherwise(F.array().cast(SPAN))
+        matched = F.when(text.contains(_NEEDS[kind]), spans(text, pattern)).otherwise(F.array().cast(SPAN))
         found = found.withColumn(kind, F.filter(matched, _holds(kind)))
         if kind == "card":
             found = found.withColumn("no_cards", F.filter(matched, lambda span: _long_enough(span) & ~_holds("card")(span)))
-    found = found.withColumn("others", spans(text, IDENTIFIER, context=True)).drop("text")
+    found = found.withColumn("others", spans(text, IDENTIFIER)).drop("text")
     found = found.withColumn("row", F.monotonically_increasing_id()).checkpoint()
 
     known = F.concat(*KINDS)
 
-    def apart(span: Column) -> Column:
-        return ~F.exists(known, lambda seed: (seed["start"] < span["end"]) & (seed["end"] > span["start"]))
-
     # Numbers that only look like cards speak against the words before them, also when written in groups.
-    mentions = _mentions(known, seed=True), _mentions(F.filter("others", apart)), _mentions(F.col("no_cards"), identifier=False)
+    mentions = _mentions(known, seed=True), _mentions(apart(F.col("others"), known)), _mentions(F.col("no_cards"), identifier=False)
     mentions = found.select("row", F.inline(F.concat(*mentions))).where("before != ''")
     patterns = trusted_patterns(mentions, confidence=confidence)
     added = mentions.where("identifier and not seed").join(patterns, "before", "left_semi").groupBy("row")
