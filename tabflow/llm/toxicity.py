@@ -1,10 +1,11 @@
 """Toxicity by the nearest labelled examples.
 
-Texts are TF-IDF vectors over terms that tell toxic from other examples: words
-and word beginnings, so that inflected and decorated forms count too. An inverted
-index over the examples keeps the largest weight of each term in each block of
-examples. A block whose bound can't beat the neighbours found so far is skipped,
-which leaves the result exact. The neighbours vote by cosine similarity, and
+Texts are TF-IDF vectors over words and word beginnings, so that inflected and
+decorated forms count too. Terms that tell toxic from other examples weigh more.
+An inverted index holds every term of the examples. Rare terms are summed first;
+for frequent ones the index keeps the largest weight in each block of examples, and
+a block whose bound can't beat the neighbours found so far is skipped, which leaves
+the result exact. The neighbours vote by cosine similarity, and
 isotonic regression on the examples' own votes turns votes into probabilities.
 """
 
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +27,13 @@ from tabflow.session import share_package
 #: Lengths in bytes of the word beginnings that count as terms.
 BEGINNINGS = (4, 5, 6, 7)
 #: Terms in fewer examples than this, or less telling than this many standard
-#: deviations, are left out.
-LEAST_EXAMPLES, LEAST_DEVIATIONS = 8, 6.0
-BLOCK = 64
+#: deviations, have only the share PLAIN of their weight.
+LEAST_EXAMPLES, LEAST_DEVIATIONS, PLAIN = 8, 6.0, 0.1
+#: Terms that have a weight for every example instead of postings.
+FREQUENT = 1024
+BLOCK = 256
+#: Texts that are searched for together.
+SEARCHED = 128
 NEIGHBOURS = 15
 
 _NOT_LETTER = np.ones(256, dtype=bool)
@@ -53,91 +59,146 @@ def term_counts(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """terms: sorted hashes; idf: their weights, then that of all other words;
-    weights: one row per term and one column per example; bounds: the largest
-    weight per block."""
+class ExampleIndex:
+    """Unit vectors of examples by term, in blocks of BLOCK examples.
+
+    terms: sorted hashes; idf: their weights; row: a frequent term's row in `table`,
+    else -1. The other terms have postings: from starts[t] to starts[t + 1] the
+    examples that hold term t, and its weights there. `table` has a frequent term's
+    weight in every example, and `bounds` the largest in each block.
+    """
 
     terms: np.ndarray
     idf: np.ndarray
+    row: np.ndarray
+    starts: np.ndarray
+    examples: np.ndarray
     weights: np.ndarray
+    table: np.ndarray
     bounds: np.ndarray
+    size: int
+
+    @classmethod
+    def of(cls, terms: np.ndarray, idf: np.ndarray, vectors: list[tuple[np.ndarray, np.ndarray]]) -> ExampleIndex:
+        lengths = [len(at) for at, _ in vectors]
+        at, weights = (np.concatenate(part) for part in zip(*vectors, strict=True))
+        examples = np.repeat(np.arange(len(vectors), dtype=np.int32), lengths)
+        df = np.bincount(at, minlength=len(terms))
+        frequent = np.sort(np.argsort(-df, kind="stable")[:FREQUENT])
+        row = np.full(len(terms), -1)
+        row[frequent] = np.arange(len(frequent))
+        table = np.zeros((len(frequent), -(-len(vectors) // BLOCK) * BLOCK), dtype=np.float32)
+        dense = row[at] >= 0
+        table[row[at[dense]], examples[dense]] = weights[dense]
+        at, examples, weights = at[~dense], examples[~dense], weights[~dense]
+        order = np.argsort(at, kind="stable")
+        starts = np.searchsorted(at[order], np.arange(len(terms) + 1))
+        bounds = table.reshape(len(frequent), -1, BLOCK).max(axis=2)
+        return cls(terms, idf, row, starts, examples[order], weights[order].astype(np.float32), table, bounds, len(vectors))
+
+    def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]], leave_out: list[int] | None = None) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each vector the examples with the largest cosine above 0, nearest first, and their cosines."""
+        sums = np.zeros((len(vectors), self.table.shape[1]), dtype=np.float32)
+        frequent = np.zeros((len(vectors), len(self.table)), dtype=np.float32)
+        for k, (at, weights) in enumerate(vectors):
+            row = self.row[at]
+            frequent[k, row[row >= 0]] = weights[row >= 0]
+            at, weights = at[row < 0], weights[row < 0]
+            lengths = self.starts[at + 1] - self.starts[at]
+            places = np.repeat(self.starts[at + 1] - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
+            sums[k] = np.bincount(self.examples[places], np.repeat(weights, lengths) * self.weights[places], minlength=sums.shape[1])
+            if leave_out:
+                sums[k, leave_out[k]] = -2
+        # Weights are positive, so what is summed so far is a lower bound of each cosine.
+        count = min(NEIGHBOURS, self.size)
+        least = np.partition(sums, -count, axis=1)[:, -count] - 1e-5
+        limits = sums.reshape(len(vectors), -1, BLOCK).max(axis=2) + frequent @ self.bounds
+        for block in range(limits.shape[1]):
+            part = slice(block * BLOCK, (block + 1) * BLOCK)
+            open_ = np.flatnonzero(limits[:, block] >= least)
+            sums[open_, part] += frequent[open_] @ self.table[:, part]
+        found = []
+        for row, bound in zip(sums, np.partition(sums, -count, axis=1)[:, -count], strict=True):
+            best = np.flatnonzero(row >= max(bound - 1e-5, 1e-5))
+            scores = np.round(row[best].astype(float), 5)
+            order = np.lexsort((best, -scores))[:count]
+            found.append((best[order], np.minimum(scores[order], 1)))
+        return found
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """`edges` and `chances` turn votes into probabilities; texts that share no term
+    with an example have the chance `plain`."""
+
+    index: ExampleIndex | None
     labels: np.ndarray
     ids: np.ndarray
     edges: np.ndarray
     chances: np.ndarray
     plain: float
 
-    def vector(self, terms: np.ndarray, counts: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and weights of the telling terms and of the rest, with length 1."""
-        if not len(self.terms):
-            return np.zeros(0, np.int64), np.zeros(0)
-        at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
-        known = self.terms[at] == terms
-        at, tf = at[known], 1 + np.log(counts[known])
-        if not len(at):
-            return at, tf
-        at, tf = np.append(at, len(self.terms)), np.append(tf, 1 + np.log(max(words, 1)))
-        weights = tf * self.idf[at]
-        return at, weights / np.linalg.norm(weights)
-
-    def nearest(self, at: np.ndarray, weights: np.ndarray, leave_out: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The examples with the largest cosine, nearest first, and their cosines."""
-        limits = weights @ self.bounds[at]
-        order = np.argsort(-limits)
-        found, scores = np.zeros(0, np.int64), np.zeros(0)
-        for start in range(0, len(order), 8):
-            group = order[start : start + 8]
-            if len(scores) >= NEIGHBOURS and limits[group[0]] <= scores[-1]:
-                break
-            examples = (group[:, None] * BLOCK + np.arange(BLOCK)).ravel()
-            examples = examples[(examples < len(self.labels)) & (examples != leave_out)]
-            found = np.concatenate([found, examples])
-            scores = np.concatenate([scores, weights @ self.weights[np.ix_(at, examples)]])
-            best = np.lexsort((found, -scores))[:NEIGHBOURS]
-            found, scores = found[best], scores[best]
-        return found, scores
-
-    def vote(self, found: np.ndarray, scores: np.ndarray) -> float:
-        closeness = 1 / (1.02 - scores)
-        return float(closeness @ self.labels[found] / closeness.sum())
+    def score(self, rows: list[tuple[np.ndarray, np.ndarray, int]]) -> Iterator[tuple[float, list[int]]]:
+        """The probability and the nearest examples of each text, given its terms."""
+        if self.index is None:
+            yield from ((self.plain, []) for _ in rows)
+            return
+        vectors = [unit_vector(self.index.terms, self.index.idf, *row[:2]) for row in rows]
+        for found, cosines in self.index.nearest(vectors):
+            if len(found):
+                yield float(np.interp(vote(self.labels, found, cosines), self.edges, self.chances)), self.ids[found[:5]].tolist()
+            else:
+                yield self.plain, []
+
+
+def unit_vector(terms: np.ndarray, idf: np.ndarray, found: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and TF-IDF weights of a text's terms, with length 1. Unknown terms count as nothing."""
+    at = np.minimum(np.searchsorted(terms, found), len(terms) - 1)
+    known = terms[at] == found
+    weights = (1 + np.log(counts[known])) * idf[at[known]]
+    return at[known], weights / max(np.linalg.norm(weights), 1e-12)
+
+
+def vote(labels: np.ndarray, found: np.ndarray, cosines: np.ndarray) -> float:
+    closeness = 1 / (1.02 - cosines)
+    return float(closeness @ labels[found] / closeness.sum())
+
+
+def term_weights(df: np.ndarray, toxic_df: np.ndarray, examples: int, toxic: int) -> np.ndarray:
+    """IDF, times PLAIN for terms that don't tell toxic examples from others."""
+    overall = toxic / examples
+    deviations = (toxic_df / df - overall) * np.sqrt(df / (overall * (1 - overall)))
+    return np.log((examples + 1) / df) * np.where((df >= LEAST_EXAMPLES) & (deviations >= LEAST_DEVIATIONS), 1.0, PLAIN)
 
 
 def fit_toxicity(ids: np.ndarray, texts: pa.Array, labels: np.ndarray, share: float) -> ToxicityModel:
     """Index examples with labels 0 and 1; `share` is the share of label 1 among all rows."""
-    rows = list(term_counts(texts))
     labels = labels.astype(float)
     toxic, other = labels.sum(), len(labels) - labels.sum()
-    none = np.zeros(0)
-    if not toxic or not other:
-        empty = np.zeros((1, 0))
-        return ToxicityModel(np.zeros(0, np.uint64), none, empty, empty, labels, ids, np.array([0.0]), np.array([share]), share)
+    rows = list(term_counts(texts)) if toxic and other else []
+    if not sum(len(row[0]) for row in rows):
+        return ToxicityModel(None, labels, ids, np.array([0.0]), np.array([share]), share)
     terms, where = np.unique(np.concatenate([r[0] for r in rows]), return_inverse=True)
     of = np.repeat(labels, [len(r[0]) for r in rows])
-    df = np.bincount(where, minlength=len(terms))
-    rate, overall = np.bincount(where, of, minlength=len(terms)) / df, toxic / len(labels)
-    telling = (df >= LEAST_EXAMPLES) & ((rate - overall) * np.sqrt(df / (overall * (1 - overall))) >= LEAST_DEVIATIONS)
-    terms, df = terms[telling], df[telling]
-    idf = np.append(np.log(len(labels) / df), 0.5)
+    idf = term_weights(np.bincount(where), np.bincount(where, of), len(labels), int(toxic))
+    vectors = [unit_vector(terms, idf, *row[:2]) for row in rows]
+    index = ExampleIndex.of(terms, idf, vectors)
 
     class_weight = np.where(labels == 1, share / toxic, (1 - share) / other)
-    weights = np.zeros((len(terms) + 1, len(labels)), dtype=np.float32)
-    model = ToxicityModel(terms, idf, weights, none, labels, ids, none, none, share)
-    vectors = [model.vector(*row) for row in rows]
-    for k, (at, values) in enumerate(vectors):
-        weights[at, k] = values
-    padded = np.pad(weights, ((0, 0), (0, -len(labels) % BLOCK)))
-    bounds = padded.reshape(len(weights), -1, BLOCK).max(axis=2)
-    model = ToxicityModel(terms, idf, weights, bounds, labels, ids, none, none, share)
-
-    marked = np.array([len(at) > 0 for at, _ in vectors])
-    plain = float((class_weight * labels)[~marked].sum() / max(class_weight[~marked].sum(), 1e-12)) if (~marked).any() else share
-    votes = np.array([model.vote(*model.nearest(*vectors[k], leave_out=k)) for k in np.flatnonzero(marked)])
-    edges, place = np.unique(np.round(votes, 2), return_inverse=True)
-    scale = len(labels)
-    totals = np.bincount(place, class_weight[marked] * scale)
-    positives = np.bincount(place, (class_weight * labels)[marked] * scale)
-    return ToxicityModel(terms, idf, weights, bounds, labels, ids, edges, isotonic(totals, positives), plain)
+    votes = np.full(len(labels), -1.0)
+    for start in range(0, len(labels), SEARCHED):
+        these = range(start, min(start + SEARCHED, len(labels)))
+        for k, (found, cosines) in zip(these, index.nearest([vectors[k] for k in these], list(these)), strict=True):
+            if len(found):
+                votes[k] = vote(labels, found, cosines)
+    marked = votes >= 0
+    plain = float((class_weight * labels)[~marked].sum() / class_weight[~marked].sum()) if (~marked).any() else share
+    if not marked.any():
+        return ToxicityModel(index, labels, ids, np.array([0.0]), np.array([share]), plain)
+    edges, place = np.unique(np.round(votes[marked], 2), return_inverse=True)
+    totals = np.bincount(place, class_weight[marked] * len(labels))
+    positives = np.bincount(place, (class_weight * labels)[marked] * len(labels))
+    return ToxicityModel(index, labels, ids, edges, isotonic(totals, positives), plain)
 
 
 def toxicity_scores(
@@ -156,10 +217,11 @@ def toxicity_scores(
     predicted (1 from a score of 0.5) and evidence, the ids of the nearest
     examples.
 
-    Null and empty texts, and others without a telling term, get the chance that
-    such documents have among the examples, and no evidence. Without examples of
-    both labels every document gets the share of toxic ones. Rows with a null or
-    repeated id are scored like any other; other columns are ignored.
+    Null and empty texts, and others that share no term with an example, get the
+    chance that such documents have among the examples, and no evidence. Without
+    examples of both labels every document gets the share of toxic ones. Rows with a
+    null or repeated id are scored like any other, and an id with several labels is an
+    example of each; other columns are ignored.
     """
     spark = docs.sparkSession
     share_package(spark)
@@ -169,7 +231,8 @@ def toxicity_scores(
         marks.where(F.col("toxic") == label).orderBy(F.xxhash64(id_column, F.lit(3)), id_column).limit(examples) for label in (0, 1)
     ]
     chosen = F.broadcast(picked[0].unionByName(picked[1]))
-    sample = docs.join(chosen, id_column).select(id_column, F.col(text_column).alias("text"), "toxic").toArrow().sort_by(id_column)
+    texts = docs.select(id_column, F.col(text_column).alias("text"))
+    sample = texts.join(chosen, id_column).toArrow().sort_by(id_column)
     model = fit_toxicity(
         sample.column(id_column).to_numpy(), sample.column("text").combine_chunks(), sample.column("toxic").to_numpy(), float(share)
     )
@@ -178,19 +241,12 @@ def toxicity_scores(
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for batch in batches:
-            scores, evidence = [], []
-            for row in term_counts(batch.column("text")):
-                at, weights = known.vector(*row)
-                if len(at):
-                    found, cosines = known.nearest(at, weights)
-                    scores.append(float(np.interp(known.vote(found, cosines), known.edges, known.chances)))
-                    evidence.append(known.ids[found[:5]].tolist())
-                else:
-                    scores.append(known.plain)
-                    evidence.append([])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.int64()))], ["id", "score", "evidence"]
-            )
+            ids, counted, at = batch.column("id"), term_counts(batch.column("text")), 0
+            while rows := list(islice(counted, SEARCHED)):
+                scores, evidence = zip(*known.score(rows), strict=True)
+                columns = [ids.slice(at, len(rows)), pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "score", "evidence"])
+                at += len(rows)
 
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     scored = rows.mapInArrow(score, "id long, score double, evidence array<long>")
