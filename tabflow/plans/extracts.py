@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabflow.operators.extracts import current_rows
+from tabflow.operators.profiles import daily_profile
 from tabflow.sources.tables import read_table
 
 
@@ -13,6 +15,15 @@ def current_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_rows(read_table(spark, data_dir, "passengers"), "PassengerId")
 
 
+def extract_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile every column of each day's extracts, so that a broken delivery is noticed before training."""
+    labelled, unlabelled = (
+        daily_profile(read_table(spark, data_dir, table)).select(F.lit(dataset).alias("dataset"), "day_start", "column", "rows", "missing", "distinct_values", "new_values", "median")
+        for dataset, table in (("train", "passengers"), ("test", "passengers_new"))
+    )
+    return labelled.unionByName(unlabelled)
+
+
 CURRENT_PASSENGERS_SQL = """
 SELECT * EXCLUDE (place) FROM (
   SELECT *, row_number() OVER (PARTITION BY PassengerId ORDER BY loaded_at DESC NULLS LAST,

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from tabflow.operators import encoding as E
 from tabflow.operators import registry as R
 from tabflow.operators import training as TR
+from tabflow.operators.segments import segment_metrics
 from tabflow.plans import training_jobs as J
 from tabflow.plans.preparation import prepare_dataset, prepare_from_folder
 from tabflow.plans.workspace import Workspace
@@ -113,6 +114,12 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def holdout_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout quality for every group of passengers by sex, class and port."""
+    _, _, holdout, model = _fit_on_training_rows(spark, data_dir)
+    return segment_metrics(TR.scored(model, holdout), ["Sex", "Pclass", "Embarked"], SPEC.label, "prediction_1", "probability_1")
+
+
 def grid_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-fold and mean 3-fold AUC of the four grid points, on rows outside the holdout."""
     fit_rows, _ = TR.keyed_split(_prepared(spark, data_dir).train, SPEC.key)
