@@ -13,12 +13,13 @@ from pyspark.sql import types as T
 from tabflow.operators import encoding as E
 from tabflow.operators import registry as R
 from tabflow.operators import training as TR
+from tabflow.operators.calibration import calibrate
 from tabflow.operators.segments import segment_metrics
 from tabflow.plans import training_jobs as J
 from tabflow.plans.preparation import prepare_dataset, prepare_from_folder
 from tabflow.plans.workspace import Workspace
 from tabflow.sources.csv import read_csv, report_path, write_single_csv
-from tabflow.sources.models import load_model, raw_rows_path
+from tabflow.sources.models import load_model, raw_rows_path, save_model
 from tabflow.sources.tables import read_passengers, read_table
 
 SPEC = E.PASSENGER_FEATURES
@@ -114,6 +115,15 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def calibrated_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout probabilities before and after a correction that is saved with the model."""
+    _, fit_rows, holdout, model = _fit_on_training_rows(spark, data_dir)
+    path = save_model(calibrate(model, fit_rows, SPEC), Workspace.fresh(spark, "calibrated").model("survival_rf"))
+    return TR.scored(load_model(path), holdout).select(
+        "PassengerId", F.col("Survived").cast("int").alias("Survived"), F.col("probability_1").alias("probability"), "calibrated"
+    )
+
+
 def holdout_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout quality for every group of passengers by sex, class and port."""
     _, _, holdout, model = _fit_on_training_rows(spark, data_dir)
