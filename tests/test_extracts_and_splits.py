@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tabflow.functions.stats import chi_square_tail
 from tabflow.operators.binned_drift import categorical_drift, population_stability
-from tabflow.operators.extracts import current_rows, merge_extract
+from tabflow.operators.extracts import current_rows, merge_extract, updated_predictions
 from tabflow.operators.training import with_random_side
 from tabflow.plans.backtest import backtest_retraining
 from tabflow.plans.preparation import prepare_csv, prepare_dataset
@@ -42,6 +42,22 @@ def test_any_order_of_merging_gives_the_same_current_rows(spark):
         assert _text(merged.collect()) == expected
 
 
+def test_only_new_and_changed_rows_are_scored_again(spark):
+    day, later = datetime(2026, 1, 5), datetime(2026, 1, 6)
+    columns = "id long, age double, name string, loaded_at timestamp"
+    nothing = spark.createDataFrame([], f"{columns}, prediction int, probability double")
+
+    def run(before, rows, probability):
+        score = lambda df: df.withColumns({"prediction": F.lit(1), "probability": F.lit(probability)})
+        return updated_predictions(before, spark.createDataFrame(rows, columns), score, "id")
+
+    first = run(nothing, [(1, NAN, "a", day), (2, None, "b", day), (3, 1.0, "c", later), (4, 1.0, "d", day), (4, 1.0, "d", day)], 0.1)
+    second = run(first, [(1, NAN, "a", later), (2, 5.0, "b", later), (3, 9.0, "old", day), (5, 1.0, None, later)], 0.2)
+    found = {r.id: (r.name, r.loaded_at, r.probability) for r in second.collect()}
+    assert found == {1: ("a", later, 0.1), 2: ("b", later, 0.2), 3: ("c", later, 0.1), 4: ("d", day, 0.1), 5: (None, later, 0.2)}
+    assert second.count() == 5
+
+
 def test_rows_without_a_key_are_drawn_one_by_one(spark, scratch):
     spark.range(20_000).select(F.lit("same").alias("v")).repartition(4).write.parquet(f"{scratch}/rows")
 

@@ -10,7 +10,9 @@ from tabflow.operators import training as TR
 from tabflow.operators.registry import champion_below
 from tabflow.plans import training_jobs as J
 from tabflow.plans.file_jobs import model_round_trip
+from tabflow.plans.extracts import score_extract
 from tabflow.plans.promotion import compare_with_champion
+from tabflow.plans.request_jobs import answer_rejected
 from tabflow.plans.workspace import Workspace, read_if_exists, registry_view
 from tabflow.session import path_join
 from tabflow.sources.models import load_latest, load_model, raw_rows_path
@@ -163,3 +165,48 @@ def test_hourly_prediction_rates_of_a_stream(spark, scratch, retrained):
     assert positive[2] is None and positive[1] == positive[3] is not None
     rates = [(r.hour_start.hour, r.requests, r.valid, r.positive, r.positive_share) for r in jobs.prediction_rates(spark, paths).orderBy("hour_start").collect()]
     assert rates == [(10, 2, 1, positive[1], float(positive[1])), (11, 1, 1, positive[3], float(positive[3]))]
+
+
+def test_answered_requests_score_like_whole_ones(spark, scratch, retrained):
+    # Made-up requests: the first lacks its port, the second says what is filled in, the third can't be mended.
+    whole = '{"Pclass": 1, "Sex": "female", "Age": 30, "SibSp": 0, "Parch": 0, "Fare": 90, "Embarked": "S", "FamilySize": 1, "IsSolo": 1, "Title": "Miss"}'
+    t0 = datetime(2026, 1, 5)
+    bodies = [whole.replace('"Embarked": "S", ', ""), whole, whole.replace("90", '"dear"')]
+    requests = spark.createDataFrame([(i, "a", t0, t0, body) for i, body in enumerate(bodies)], SCORE_REQUESTS_SCHEMA)
+    outcome, folder = retrained[1][1], path_join(scratch, "mended")
+    model = load_model(outcome.training.model_path)
+    found = {r.request_id: r for r in answer_rejected(requests, outcome.prepared.preparation, model, folder).collect()}
+    served = jobs.score_validated(model, jobs.validate_requests(requests), ("request_id",))
+    expected = {r.request_id: r.probability for r in served.collect()}
+    assert sorted(found) == [0, 2] and found[0].probability == expected[1]
+    assert (found[2].error, found[2].open_error, found[2].prediction) == ("Fare", "Fare", None)
+    assert [spark.read.parquet(path_join(folder, f"outcome={o}")).count() for o in ("answered", "rejected")] == [1, 1]
+
+
+def test_extracts_in_any_order_leave_the_same_predictions(spark, sf001, scratch, retrained):
+    model = load_model(raw_rows_path(retrained[1][1].training.model_path))
+    raw = read_passengers(spark, sf001)[1]
+    early = F.col("loaded_at") < F.lit(datetime(2026, 2, 1))
+
+    def after(name, *extracts):
+        for extract in extracts:
+            table = score_extract(spark, extract, model, path_join(scratch, name))
+        return sorted(map(str, table.collect()))
+
+    once = after("once", raw)
+    assert once == after("parts", raw.where(~early), raw.where(early), raw.where(~early))
+    assert len(once) == raw.select("PassengerId").distinct().count()
+
+
+def test_daily_drift_of_served_probabilities(spark, scratch):
+    # Served probabilities stored as by the scoring stream; one request came twice.
+    day = datetime(2026, 1, 5, 23, 59)
+    rows = [(i, "a", day, day, "", None, 0, i / 100) for i in range(50)] + [(7, "a", day, day + timedelta(days=1), "", None, 1, 0.9)]
+    rows += [(99, "a", day, day, "", "Age", None, None), (100, "a", day, day + timedelta(minutes=1), "", None, 1, 0.25)]
+    paths = jobs.StreamPaths(path_join(scratch, "served"))
+    jobs.write_batch_partition(spark.createDataFrame(rows, jobs.SCORED), paths.table("predictions"), 0)
+    baseline = spark.createDataFrame([(i / 100,) for i in range(100)], "probability double")
+    found = [tuple(r)[1:] for r in jobs.daily_prediction_drift(spark, baseline, paths).orderBy("day_start").collect()]
+    assert [f[:2] for f in found] == [(100, 50), (100, 1)]
+    assert abs(found[0][2] - 0.5) < 1e-12 and found[0][3] < 1e-6 and found[0][4]
+    assert abs(found[1][2] - 0.75) < 1e-12 and not found[1][4]

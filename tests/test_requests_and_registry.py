@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tabflow.operators import registry as R
 from tabflow.operators.ordered import ordered_positions
-from tabflow.operators.requests import client_summary, first_copies, validate_requests
+from tabflow.operators.requests import client_summary, first_copies, mended_rejections, validate_requests
 from tabflow.sources.tables import MODEL_VERSIONS_SCHEMA, RUN_METRICS_SCHEMA, SCORE_REQUESTS_SCHEMA
 
 GOOD = '{"Pclass": 2, "Sex": "female", "Age": 41, "SibSp": 0, "Parch": 2, "Fare": 31.5, "Embarked": "C", "FamilySize": 3, "IsSolo": 0, "Title": "Dr"}'
@@ -37,6 +37,29 @@ def test_validation_rules(spark):
     assert got[3].Pclass is None
 
 
+def test_gaps_of_rejected_requests_are_filled(spark):
+    # Made-up request bodies: (body, error, open_error, mended fields).
+    cases = [
+        (GOOD, "none", None, {}),
+        (GOOD.replace('"Age": 41, ', ""), "Age", None, {"Age": 30.5, "Fare": 31.5}),
+        (GOOD.replace('"Fare": 31.5', '"Fare": null').replace('"C"', "null"), "Fare", None, {"Fare": 14.25, "Embarked": "S"}),
+        (GOOD.replace('"FamilySize": 3, "IsSolo": 0, ', ""), "FamilySize", None, {"FamilySize": 3, "IsSolo": 0}),
+        (GOOD.replace('"FamilySize": 3, "IsSolo": 0', '"FamilySize": 1'), "IsSolo", None, {"FamilySize": 1, "IsSolo": 1}),
+        (GOOD.replace('"female"', "null").replace(', "Title": "Dr"', ""), "Sex", None, {"Sex": None, "Title": None, "Pclass": 2}),
+        (GOOD.replace('"Age": 41', '"Age": "old"'), "Age", "Age", {"Pclass": None}),
+        (GOOD.replace('"Sex": "female", "Age": 41', '"Sex": null, "Age": true'), "Sex", "Age", {"Fare": None}),
+        (GOOD.replace('"Pclass": 2, ', ""), "Pclass", "Pclass", {}),
+        (GOOD.replace('"Parch": 2', '"Parch": 2147483647').replace('"FamilySize": 3, ', ""), "FamilySize", "FamilySize", {"Parch": None}),
+        ("[1]", "body", "body", {"Age": None}),
+    ]
+    t0 = datetime(2026, 1, 5)
+    rows = [(i, "a", t0, t0, body) for i, (body, *_) in enumerate(cases)]
+    found = {r.request_id: r.asDict() for r in mended_rejections(_requests(spark, rows), {"Age": 30.5, "Fare": 14.25, "Embarked": "S"}).collect()}
+    assert sorted(found) == list(range(1, len(cases)))
+    for i, (_, error, open_error, fields) in enumerate(cases[1:], 1):
+        assert found[i] | {"error": error, "open_error": open_error} | fields == found[i], i
+
+
 def _requests(spark, rows):
     return spark.createDataFrame(rows, SCORE_REQUESTS_SCHEMA)
 
