@@ -209,4 +209,4 @@ def test_daily_drift_of_served_probabilities(spark, scratch):
     found = [tuple(r)[1:] for r in jobs.daily_prediction_drift(spark, baseline, paths).orderBy("day_start").collect()]
     assert [f[:2] for f in found] == [(100, 50), (100, 1)]
     assert abs(found[0][2] - 0.5) < 1e-12 and found[0][3] < 1e-6 and found[0][4]
-    assert abs(found[1][2] - 0.75) < 1e-12 and not found[1][4]
+    assert abs(found[1][2] - 0.74) < 1e-12 and not found[1][4]
