@@ -16,12 +16,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.session import checkpoint_root
+from tabflow.session import checkpoint_root, new_run_folder, path_join
 
 #: Bits that a byte of a filter holds, so that each byte is an ASCII character.
 BITS = 7
-#: Longer lists are joined instead: filters travel with each task.
-MAX_KEYS = 1_000_000
+#: Listed hosts that share a cascade. It bounds the filters, which travel with each task.
+PART_KEYS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,11 @@ class Rule:
 def host_of(url: Column) -> Column:
     """What stands between the first :// and the path, query or fragment, A-Z in lower case."""
     host = F.regexp_extract(url, r"^(?s:.*?)://([^/?#]*)", 1)
-    return F.coalesce(F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), F.lit(""))
+    return F.coalesce(_lower(host), F.lit(""))
+
+
+def _lower(host: Column) -> Column:
+    return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
 def path_of(url: Column) -> Column:
@@ -105,26 +109,57 @@ def is_listed(filters: list[BloomFilter], key: Column) -> Column:
     return answer
 
 
-def judge_urls(pages: DataFrame, rules: Iterable[Rule], listed: Column, id_column: str = "page_id", url_column: str = "url") -> DataFrame:
+def judge_urls(
+    pages: DataFrame,
+    rules: Iterable[Rule],
+    listed: Column | DataFrame,
+    id_column: str = "page_id",
+    url_column: str = "url",
+    part_keys: int = PART_KEYS,
+) -> DataFrame:
     """Allow or block every page.
 
     The longest rule that fits a URL decides. Where none does, a page is blocked
-    if its host is on the blocklist: `listed` is an expression on the column host
-    that puts hosts of the corpus on it. It is evaluated once per distinct host.
+    if its host is on the blocklist. `listed` is that list: a table of any length
+    with the column host, in which case, repeats and nulls don't matter, or an
+    expression on the column host that puts hosts of the corpus on it. Both are
+    only asked once per distinct host. Of a list longer than `part_keys`, each
+    part has a cascade of its own and judges the pages whose hosts hash to it.
 
     Returns the id, host, path, rule (host and path of the rule that decided, or
     null) and verdict. A URL that is null or has no :// has an empty host and
     path. Every row is judged, repeated ones too; other columns are ignored.
     """
-    checkpoint_root(pages.sparkSession)
+    spark = pages.sparkSession
+    checkpoint_root(spark)
     parts = pages.select(F.col(id_column), host_of(F.col(url_column)).alias("host"), path_of(F.col(url_column)).alias("path"))
-    universe = parts.select("host").distinct().select(F.col("host").alias("key"), F.coalesce(listed, F.lit(False)).alias("listed")).checkpoint()
-    blocked = universe.where("listed").select("key")
-    if universe.agg(F.count_if("listed")).first()[0] <= MAX_KEYS:
-        filters = filter_cascade(blocked, universe.where("not listed").select("key"))
-        judged = parts.withColumn("listed", is_listed(filters, F.col("host")))
-    else:
-        judged = parts.join(blocked.select(F.col("key").alias("host"), F.lit(True).alias("listed")), "host", "left")
-    judged = judged.withColumn("best", best_rule(rules, F.col("host"), F.col("path")))
+    universe = _universe(parts.select("host").distinct(), listed).checkpoint()
+    number = max(1, -(-universe.agg(F.count_if("listed")).first()[0] // part_keys))
+    if number == 1:
+        return _judged(parts, universe, rules)
+
+    folder, part = new_run_folder(spark, "judged-urls"), F.pmod(F.xxhash64("host"), F.lit(number))
+    dealt, split = path_join(folder, "pages"), path_join(folder, "hosts")
+    parts.withColumn("part", part).write.partitionBy("part").parquet(dealt)
+    universe.withColumnRenamed("key", "host").withColumn("part", part).write.partitionBy("part").parquet(split)
+    for k in range(number):
+        hosts = spark.read.parquet(split).where(F.col("part") == k).select(F.col("host").alias("key"), "listed")
+        judged = _judged(spark.read.parquet(dealt).where(F.col("part") == k).drop("part"), hosts, rules)
+        judged.write.parquet(path_join(folder, "verdicts", f"part={k}"))
+    return spark.read.schema(judged.schema).parquet(path_join(folder, "verdicts")).select(judged.columns)
+
+
+def _universe(hosts: DataFrame, listed: Column | DataFrame) -> DataFrame:
+    """Every distinct host as key, and whether it is listed."""
+    if isinstance(listed, Column):
+        return hosts.select(F.col("host").alias("key"), F.coalesce(listed, F.lit(False)).alias("listed"))
+    names = listed.select(_lower(F.col("host")).alias("key")).distinct().withColumn("listed", F.lit(True))
+    return hosts.select(F.col("host").alias("key")).join(names, "key", "left").select("key", F.coalesce("listed", F.lit(False)).alias("listed"))
+
+
+def _judged(parts: DataFrame, universe: DataFrame, rules: Iterable[Rule]) -> DataFrame:
+    """Verdicts on pages whose hosts are all in `universe`."""
+    filters = filter_cascade(universe.where("listed").select("key"), universe.where("not listed").select("key"))
+    judged = parts.withColumn("listed", is_listed(filters, F.col("host"))).withColumn("best", best_rule(rules, F.col("host"), F.col("path")))
     fallback = F.when(F.col("listed"), "block").otherwise("allow")
-    return judged.select(id_column, "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", fallback).alias("verdict"))
+    return judged.select(parts.columns[0], "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", fallback).alias("verdict"))
