@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tabflow.operators import registry as R
 from tabflow.operators.ordered import ordered_positions
-from tabflow.operators.requests import client_summary, derived_field_consistency, first_copies, mended_rejections, validate_requests
+from tabflow.operators.requests import client_summary, derived_field_consistency, first_copies, mended_rejections, rejections_by_client, validate_requests
 from tabflow.sources.tables import MODEL_VERSIONS_SCHEMA, RUN_METRICS_SCHEMA, SCORE_REQUESTS_SCHEMA
 
 GOOD = '{"Pclass": 2, "Sex": "female", "Age": 41, "SibSp": 0, "Parch": 2, "Fare": 31.5, "Embarked": "C", "FamilySize": 3, "IsSolo": 0, "Title": "Dr"}'
@@ -84,6 +84,15 @@ def test_counting_mismatches_reads_each_field_once(spark):
     assert _field_reads(counted) <= 2 * 10  # the kind and the text of ten fields
 
 
+def test_counting_rejections_reads_each_field_once(spark):
+    t0 = datetime(2026, 1, 5)
+    # Made-up request bodies.
+    bodies = [GOOD, GOOD.replace('"Age": 41', '"Age": "n/a"'), "null", "[1]"]
+    counted = rejections_by_client(_requests(spark, [(i, "a", t0, t0, body) for i, body in enumerate(bodies)]))
+    assert sorted(tuple(r) for r in counted.collect()) == [("a", "Age", 1), ("a", "body", 2)]
+    assert _field_reads(counted) <= 2 * 10
+
+
 def test_client_summary_counts_repeats(spark):
     t0, t1 = datetime(2026, 1, 5, 10, 0, 0), datetime(2026, 1, 5, 10, 30, 0)
     df = _requests(spark, [(1, "a", t0, t0, GOOD), (1, "a", t0, t1, GOOD), (2, "a", t0, t1, "null")])
