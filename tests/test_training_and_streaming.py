@@ -1,5 +1,6 @@
 from datetime import datetime, timedelta
 
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
 from tabflow.operators import encoding as E
@@ -41,6 +42,18 @@ def test_forest_clears_the_quality_floor(spark, sf001):
     assert abs(sum(TR.feature_importances(model)) - 1.0) < 1e-9
 
 
+def test_grid_points_share_the_encoders_of_a_fold(spark, monkeypatch):
+    rows = spark.range(90).selectExpr(
+        "id AS PassengerId", "cast(id % 2 AS int) AS Survived", "if(id % 3 = 0, 'female', 'male') AS Sex", "'S' AS Embarked",
+        "'Mr' AS Title", "cast(id % 2 * 50 AS double) AS Age", "10.0D AS Fare", "1 AS Pclass", "1 AS FamilySize", "1 AS IsSolo",
+    )
+    fitted, fit = [], StringIndexer._fit
+    monkeypatch.setattr(StringIndexer, "_fit", lambda self, df: fitted.append(1) or fit(self, df))
+    results = TR.cross_validate(rows, grid=((2, 2), (10, 3)))
+    assert len(fitted) == 3
+    assert results[1].fold_auc == [1.0, 1.0, 1.0]
+
+
 def _land(requests, folder, n_files):
     """Write the requests as files of ascending arrival time, and return the folder."""
     rows = sorted(requests.collect(), key=lambda r: r.received_at)
