@@ -1,5 +1,7 @@
 from datetime import datetime, timedelta
+from threading import Lock
 
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
@@ -42,11 +44,15 @@ def test_forest_clears_the_quality_floor(spark, sf001):
     assert abs(sum(TR.feature_importances(model)) - 1.0) < 1e-9
 
 
-def test_grid_points_share_the_encoders_of_a_fold(spark, monkeypatch):
-    rows = spark.range(90).selectExpr(
+def _prepared_passengers(spark):
+    return spark.range(90).selectExpr(
         "id AS PassengerId", "cast(id % 2 AS int) AS Survived", "if(id % 3 = 0, 'female', 'male') AS Sex", "'S' AS Embarked",
         "'Mr' AS Title", "cast(id % 2 * 50 AS double) AS Age", "10.0D AS Fare", "1 AS Pclass", "1 AS FamilySize", "1 AS IsSolo",
     )
+
+
+def test_grid_points_share_the_encoders_of_a_fold(spark, monkeypatch):
+    rows = _prepared_passengers(spark)
     fitted, fit = [], StringIndexer._fit
     monkeypatch.setattr(StringIndexer, "_fit", lambda self, df: fitted.append(1) or fit(self, df))
     results = TR.cross_validate(rows, grid=((2, 2), (10, 3)))
@@ -54,6 +60,32 @@ def test_grid_points_share_the_encoders_of_a_fold(spark, monkeypatch):
     assert results[1].fold_auc == [1.0, 1.0, 1.0]
 
 
+def test_large_tables_are_cross_validated_two_forests_at_a_time(spark, monkeypatch):
+    rows, grid = _prepared_passengers(spark), ((1, 1), (2, 2), (10, 3))
+    expected = TR.cross_validate(rows, grid=grid)
+    running, most, lock, fit = [], [], Lock(), RandomForestClassifier._fit
+
+    def counted(self, df):
+        with lock:
+            running.append(1)
+            most.append(len(running))
+        try:
+            return fit(self, df)
+        finally:
+            with lock:
+                running.pop()
+
+    monkeypatch.setattr(RandomForestClassifier, "_fit", counted)
+    monkeypatch.setattr(TR, "ROWS_AT_ONCE", 100, raising=False)
+    assert TR.cross_validate(rows, grid=grid) == expected
+    assert len(most) == 9 and max(most) <= 2
+
+
+def test_a_million_rows_are_fitted_in_few_partitions(spark):
+    laid_out = TR.stable_layout(spark.range(1_000_000), "id")
+    assert laid_out.rdd.getNumPartitions() == 8
+
+
 def _land(requests, folder, n_files):
     """Write the requests as files of ascending arrival time, and return the folder."""
     rows = sorted(requests.collect(), key=lambda r: r.received_at)
