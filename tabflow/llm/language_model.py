@@ -3,10 +3,12 @@
 A count is held as the number of steps of factor STEP by which it exceeds the
 least count kept, and each step is one more entry of the n-gram in the filter. So
 the filter is asked for the first step, then the next, until one is missing. Word
-pairs and single words are kept from a count that is a fixed fraction of all
-tokens, which bounds the filter's size whatever the corpus has. The exact counts
-of single words are kept too: frequent ones travel with the filter, the others
-are joined.
+pairs and single words are in the filter from a count that is a fixed fraction of
+all tokens, which bounds the filter's size whatever the corpus has.
+
+The rarer ones count as well. Texts are stored in chunks, and each chunk asks for
+the counts of its own distinct words and pairs. These come back exactly, in the
+order in which the chunk asked, so neither they nor their places need be joined.
 """
 
 from __future__ import annotations
@@ -17,24 +19,25 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.llm.mixing import count_words
-from tabflow.llm.words import Block, blocks, mix
+from tabflow.llm.words import Block, blocks, mix, text_bytes
 from tabflow.session import checkpoint_root, share_package
 
 STEP = 1.5
 #: Bits per entry and hash functions; about one absent n-gram in 1,000 seems present.
 BITS, HASHES = 14, 10
-#: At most this many n-grams of each length are in the filter, and this many words
-#: in the table of frequent ones: both need so large a share of all tokens.
-FILTERED, FREQUENT = 32_000_000, 4_000_000
+#: At most this many n-grams of each length are in the filter, as each needs so large
+#: a share of all tokens. Rarer ones are counted exactly.
+FILTERED = 32_000_000
 #: Share of a probability that comes from the word pair.
 PAIR_SHARE = 0.1
-#: Tokens that are counted together before they are shuffled, and those a task adds up.
-COUNTED = 4_000_000
+#: Bytes of text in a chunk, whose n-grams are counted together, and tokens a task adds up.
+CHUNK, COUNTED = 1 << 24, 4_000_000
 #: Bytes of text that are scored together.
 SCORED = 1 << 20
 
@@ -62,8 +65,13 @@ def _positions(first: np.ndarray, second: np.ndarray, step: int, probe: int, siz
     return (spread * sizes) >> np.uint64(32)
 
 
+def _segments(ngrams: np.ndarray, number: int) -> np.ndarray:
+    """The segment of each n-gram, which rises with its hash."""
+    return ((ngrams >> np.uint64(32)) * np.uint64(number) >> np.uint64(32)).astype(np.int64)
+
+
 def _halves(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return ngrams >> np.uint64(32), (ngrams * _FIRST) >> np.uint64(32) | np.uint64(1)
+    return ngrams & np.uint64(0xFFFFFFFF), (ngrams * _FIRST) >> np.uint64(32) | np.uint64(1)
 
 
 def filter_segment(ngrams: np.ndarray, counts: np.ndarray, least: int) -> bytes:
@@ -97,7 +105,7 @@ class CountFilter:
         """How many steps of each n-gram's count are present; 0 for an absent one."""
         codes, distinct = pd.factorize(ngrams)
         found = np.zeros(len(distinct), dtype=np.int16)
-        segment = (distinct % np.uint64(len(self.starts))).astype(np.int64)
+        segment = _segments(distinct, len(self.starts))
         rows = (*_halves(distinct), self.starts[segment], self.sizes[segment])
         left, step = np.arange(len(distinct)), 0
         while len(left):
@@ -114,70 +122,121 @@ class CountFilter:
         return self.least * STEP ** (steps - 1.0)
 
 
+def _packed(texts: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, texts.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(texts)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(texts: bytes) -> pa.Table:
+    return pa.ipc.open_stream(texts).read_all().combine_chunks()
+
+
+CHUNKS = "chunk long, learnt boolean, texts binary"
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack ids and texts into chunks, those to learn from apart from the others."""
+    chunk = TaskContext.get().partitionId() << 33
+    held: dict[bool, list[pa.RecordBatch]] = {True: [], False: []}
+
+    def packed(learnt: bool) -> pa.RecordBatch:
+        texts = pa.Table.from_batches(held[learnt]).combine_chunks().to_batches()[0]
+        held[learnt] = []
+        return pa.RecordBatch.from_arrays([pa.array([x]) for x in (chunk, learnt, _packed(texts))], ["chunk", "learnt", "texts"])
+
+    size = {True: 0, False: 0}
+    for batch in batches:
+        for learnt in held:
+            texts = batch.filter(pc.equal(batch.column("learnt"), learnt)).select(["id", "text"])
+            if not len(texts):
+                continue
+            offsets = text_bytes(texts.column("text"))[1]
+            cuts = np.flatnonzero(np.diff((offsets[:-1] - offsets[0]) // CHUNK)) + 1
+            for first, last in zip([0, *cuts], [*cuts, len(texts)], strict=True):
+                held[learnt].append(texts.slice(first, last - first))
+                size[learnt] += int(offsets[last] - offsets[first])
+                if size[learnt] >= CHUNK:
+                    yield packed(learnt)
+                    chunk, size[learnt] = chunk + 1, 0
+    for learnt in held:
+        if held[learnt]:
+            yield packed(learnt)
+            chunk += 1
+
+
+def _ngrams(block_tokens: list[tuple[np.ndarray, np.ndarray, np.ndarray]], length: int) -> np.ndarray:
+    return np.concatenate([words if length == 1 else pairs(before, words) for words, before, _ in block_tokens])
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """First bytes of all values, then second ones and so on: sorted or small values shrink when shuffled."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def _from_planes(parts: list[bytes], kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.concatenate([np.frombuffer(part, np.uint8).reshape(size, -1).T.copy().view(kind).ravel() for part in parts])
+
+
+ASKED = "chunk long, length int, segment int, ngrams binary, counts binary"
+
+
 def _counter(segments: int):
-    """Count words (length 1) and pairs (length 2) and deal them to segments."""
-
-    def dealt(length: int, ngrams: np.ndarray) -> pa.RecordBatch:
-        keys, counts = np.unique(ngrams, return_counts=True)
-        segment = (keys % np.uint64(segments)).astype(np.int32)
-        order = np.argsort(segment, kind="stable")
-        keys, counts, segment = keys[order], counts[order].astype(np.uint32), segment[order]
-        present, begins = np.unique(segment, return_index=True)
-        once, more, often = [], [], []
-        for k, c in zip(np.split(keys, begins[1:]), np.split(counts, begins[1:]), strict=True):
-            once.append(k[c == 1].tobytes())
-            more.append(k[c > 1].tobytes())
-            often.append(c[c > 1].tobytes())
-        columns = [np.full(len(present), length, np.int32), present, *(pa.array(x, pa.binary()) for x in (once, more, often))]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["length", "segment", "once", "more", "often"])
+    """Deal each chunk's distinct words (length 1) and pairs (length 2), in order, to segments."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-        size = 0
         for batch in batches:
-            for block in blocks(batch.column("text")):
-                words, before, _ = tokens(block)
-                held.append((words, pairs(before, words)))
-                size += len(words)
-                if size >= COUNTED:
-                    yield from (dealt(k + 1, np.concatenate([h[k] for h in held])) for k in (0, 1))
-                    held, size = [], 0
-        if held:
-            yield from (dealt(k + 1, np.concatenate([h[k] for h in held])) for k in (0, 1))
+            for chunk, learnt, texts in zip(*batch.columns, strict=True):
+                own = [tokens(block) for block in blocks(_unpacked(texts.as_buffer()).column("text"))]
+                for length in (1, 2):
+                    keys, counts = np.unique(_ngrams(own, length), return_counts=True)
+                    counts = counts.astype(np.uint32) if learnt.as_py() else np.zeros(len(keys), np.uint32)
+                    present, begins = np.unique(_segments(keys, segments), return_index=True)
+                    dealt = [pa.array([_planes(x) for x in np.split(part, begins[1:])], pa.binary()) for part in (keys, counts)]
+                    same = [pa.array(np.full(len(present), x, t)) for x, t in ((chunk.as_py(), np.int64), (length, np.int32))]
+                    yield pa.RecordBatch.from_arrays([*same, pa.array(present.astype(np.int32)), *dealt], _names(ASKED))
 
     return count
 
 
-def _adder(least: int):
-    """Add up a segment's counts: a filter segment and, for words, every count."""
+def _names(schema: str) -> list[str]:
+    return [field.split()[0] for field in schema.split(", ")]
 
-    def add(table: pa.Table) -> pa.Table:
-        once, more, often = (b"".join(table.column(c).to_pylist()) for c in ("once", "more", "often"))
-        keys = np.concatenate([np.frombuffer(once, np.uint64), np.frombuffer(more, np.uint64)])
-        counts = np.concatenate([np.ones(len(once) // 8, np.uint32), np.frombuffer(often, np.uint32)])
-        order = np.argsort(keys)
-        keys, counts = keys[order], counts[order].astype(np.int64)
-        begins = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        keys, counts = keys[begins], np.add.reduceat(counts, begins)
-        length, segment = table.column("length")[0].as_py(), table.column("segment")[0].as_py()
-        kept = counts >= least
-        encoded = filter_segment(keys[kept], counts[kept], least)
-        words = (keys.tobytes(), counts.tobytes()) if length == 1 else (None, None)
-        return pa.table([[length], [segment], [encoded], [words[0]], [words[1]]], pa.schema(_COUNTED))
 
-    return add
+COUNTED_ROWS = "chunk long, length int, segment int, kinds long, data binary"
 
 
-_COUNTED = [("length", pa.int32()), ("segment", pa.int32()), ("filter", pa.binary()), ("words", pa.binary()), ("counts", pa.binary())]
+def _answer_type(length: int, total: int, least: int) -> np.dtype:
+    return np.min_scalar_type(total if length == 1 else least)
 
 
-def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for words, counts in zip(batch.column("words").to_pylist(), batch.column("counts").to_pylist(), strict=True):
-            yield pa.RecordBatch.from_arrays([np.frombuffer(words, np.int64), np.frombuffer(counts, np.int64)], ["word", "count"])
+def _adder(total: int, least: int):
+    """Add up a segment's counts. Returns its part of the filter, without a chunk, and each
+    chunk's counts: exact ones of words, and of pairs up to `least`, from where the filter knows them."""
 
+    def add(asked: pa.Table) -> pa.Table:
+        length, segment = asked.column("length")[0].as_py(), asked.column("segment")[0].as_py()
+        keys, counts = (_from_planes(asked.column(name).to_pylist(), kind) for name, kind in (("ngrams", np.uint64), ("counts", np.uint32)))
+        order = np.argsort(keys)
+        ordered = keys[order]
+        begins = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+        sums = np.add.reduceat(counts[order], begins, dtype=np.int64)
+        often = sums >= least
+        encoded = filter_segment(ordered[begins[often]], sums[often], least)
+
+        known = sums if length == 1 else np.minimum(sums, least)
+        answers = np.empty(len(keys), _answer_type(length, total, least))
+        answers[order] = np.repeat(known.astype(answers.dtype), np.diff(begins, append=len(keys)))
+        ends = np.cumsum(pc.binary_length(asked.column("ngrams")).to_numpy()) // 8
+        data = [encoded, *(part.tobytes() for part in np.split(answers, ends[:-1]))]
+        rows = len(data)
+        columns = [[None, *asked.column("chunk").to_pylist()], [length] * rows, [segment] * rows, [int(np.count_nonzero(sums)), *[0] * (rows - 1)], data]
+        kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary())
+        return pa.table([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], _names(COUNTED_ROWS))
 
-PARTS = "row long, id long, word long, times long, alone long, n_tokens long, n_known long, base double, score double"
+    return add
 
 
 def text_scores(docs: DataFrame, learn_from: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -191,7 +250,8 @@ def text_scores(docs: DataFrame, learn_from: Column, id_column: str = "doc_id",
 
     With N training tokens of V kinds, a word seen c times has the chance
     c / (N + V) on its own and all unseen words together V / (N + V). A share of
-    PAIR_SHARE comes from the pair with the word before, at the lower bound of its
+    PAIR_SHARE comes from the pair with the word before: its count over that
+    word's. Where the filter holds the pair, this is the lower bound of its
     quantised count over the upper bound of that word's. As in the base score,
     every unseen word counts as the one unknown word.
 
@@ -200,98 +260,76 @@ def text_scores(docs: DataFrame, learn_from: Column, id_column: str = "doc_id",
     spark = docs.sparkSession
     share_package(spark)
     checkpoint_root(spark)
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    learnt = docs.where(learn_from).select(F.col(text_column).alias("text"))
-    total = learnt.agg(F.sum(count_words(F.col("text")) + 1)).first()[0] or 0
-    segments = max(1, -(-total // COUNTED))
-    least, frequent_from = max(2, -(-total // FILTERED)), max(1, -(-total // FREQUENT))
-
-    dealt = learnt.mapInArrow(_counter(segments), "length int, segment int, once binary, more binary, often binary")
-    counted = dealt.groupBy("length", "segment").applyInArrow(
-        _adder(least), "length int, segment int, filter binary, words binary, counts binary"
-    )
-    counted = counted.checkpoint()
-    counts = counted.where("length = 1").select("words", "counts").mapInArrow(_word_rows, "word long, count long")
-    kinds = counts.count()
-    frequent = counts.where(F.col("count") >= frequent_from).toPandas()
-    order = np.argsort(frequent["word"].to_numpy().view(np.uint64))
+    learnt = F.coalesce(learn_from, F.lit(False))
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), learnt.alias("learnt"))
+    # Stored, as a chunk must hold the same texts when it asks and when it is answered.
+    chunks = texts.mapInArrow(_chunks, CHUNKS).checkpoint()
+    sizes = {r.learnt: r.size for r in texts.groupBy("learnt").agg(F.sum(count_words(F.col("text")) + 1).alias("size")).collect()}
+    total = sizes.get(True, 0)
+    segments, least = max(1, -(-sum(sizes.values()) // COUNTED)), max(2, -(-total // FILTERED))
+
+    asked = chunks.mapInArrow(_counter(segments), ASKED)
+    counted = asked.groupBy("length", "segment").applyInArrow(_adder(total, least), COUNTED_ROWS).checkpoint()
+    parts = counted.where("chunk is null")
+    kinds = parts.where("length = 1").agg(F.sum("kinds")).first()[0] or 0
     filters = [
-        CountFilter.of({r.segment: bytes(r.filter) for r in counted.where(F.col("length") == n).select("segment", "filter").toLocalIterator()}, segments, least)
+        CountFilter.of({r.segment: bytes(r.data) for r in parts.where(F.col("length") == n).select("segment", "data").toLocalIterator()}, segments, least)
         for n in (1, 2)
     ]
-    known = frequent["word"].to_numpy().view(np.uint64)[order], frequent["count"].to_numpy()[order]
-    shared = spark.sparkContext.broadcast((*known, *filters))
-    model = Scorer(total, kinds)
+    shared = spark.sparkContext.broadcast(filters)
+    model = Scorer(total, kinds, least)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 33
-        for batch in batches:
-            ids, at = batch.column("id"), 0
-            for block in blocks(batch.column("text"), size=SCORED):
-                number = len(block.bounds) - 1
-                yield from model.parts(block, ids.slice(at, number), row, *shared.value)
-                at, row = at + number, row + number
-
-    count = F.coalesce("count", F.lit(0))
-    rare = F.col("times") > 0
-    parts = texts.mapInArrow(score, PARTS).join(counts.where(F.col("count") < frequent_from), "word", "left")
-    alone = F.when(count > 0, count).otherwise(kinds) / (total + kinds)
-    scored = parts.groupBy("row").agg(
-        F.max("id").alias(id_column),
-        F.max("n_tokens").alias("n_tokens"),
-        F.sum(F.when(rare & (count > 0), F.col("times")).otherwise(F.col("n_known"))).alias("n_known"),
-        F.sum(F.when(rare, F.col("times") * F.log10((count + 1) / (total + kinds + 1))).otherwise(F.col("base"))).alias("base_score"),
-        F.sum(F.when(rare, F.col("alone") * F.log10((1 - PAIR_SHARE) * alone)).otherwise(F.col("score"))).alias("score"),
+    def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        return model.scores(_unpacked(chunk.column("texts")[0].as_buffer()), answers, *shared.value)
+
+    answers = counted.where("chunk is not null").select("chunk", "length", "segment", "data")
+    scored = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, SCORES)
+    return scored.select(
+        F.col("id").alias(id_column), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score"
     )
-    return scored.select(id_column, "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+SCORES = "id long, n_tokens long, n_known long, base_score double, score double"
 
 
 @dataclass(frozen=True)
 class Scorer:
-    """Adds up what needs no join: a row per text, and one per rare word in it."""
+    """Scores the texts of a chunk, given the counts it asked for."""
 
     total: int
     kinds: int
+    least: int
 
-    def parts(self, block: Block, ids: pa.Array, row: int, words: np.ndarray, counts: np.ndarray, singles: CountFilter, doubles: CountFilter):
-        own, before, bounds = tokens(block)
-        codes, distinct = pd.factorize(own)
-        at = np.minimum(np.searchsorted(words, distinct), max(len(words) - 1, 0))
-        hit = words[at] == distinct if len(words) else np.zeros(len(distinct), bool)
-        count = np.where(hit, counts[at], 0)[codes] if len(words) else np.zeros(len(own))
-        frequent = hit[codes]
-
-        paired = np.zeros(len(own))
-        steps = doubles.steps(pairs(before, own))
-        seen = np.flatnonzero(steps)
+    def scores(self, texts: pa.Table, answers: pa.Table, singles: CountFilter, doubles: CountFilter) -> pa.Table:
+        own = [tokens(block) for block in blocks(texts.column("text"), size=SCORED)]
+        counts = [self._counts(own, answers, length) for length in (1, 2)]
+        scored, at = [], 0
+        for words, before, bounds in own:
+            here = slice(at, at + len(words))
+            scored.append(self._block(words, before, bounds, counts[0][here], counts[1][here], singles, doubles))
+            at += len(words)
+        return pa.table([texts.column("id"), *(np.concatenate(column) for column in zip(*scored, strict=True))], _names(SCORES))
+
+    def _counts(self, own: list, answers: pa.Table, length: int) -> np.ndarray:
+        """The count of each token, or of its pair, from the answers to the chunk's distinct ones."""
+        _, codes = np.unique(_ngrams(own, length), return_inverse=True)
+        data = answers.filter(pc.equal(answers.column("length"), length)).sort_by("segment").column("data").to_pylist()
+        return np.frombuffer(b"".join(data), _answer_type(length, self.total, self.least))[codes]
+
+    def _block(self, words, before, bounds, count, paired, singles: CountFilter, doubles: CountFilter) -> tuple[np.ndarray, ...]:
+        first, end = bounds[:-1], bounds[1:] - 1
+        count = count.astype(np.int64)
         # The start of a text is no token, but comes as often as its end.
-        context = singles.steps(np.where(before[seen] == START, END, before[seen]))
-        seen, context = seen[context > 0], context[context > 0]
-        paired[seen] = PAIR_SHARE * np.minimum(doubles.at_least(steps[seen]) / singles.at_least(context + 1), 1)
-        chance = paired + (1 - PAIR_SHARE) * count / (self.total + self.kinds)
-        direct = frequent | (paired > 0)
-        score = np.where(direct, np.log10(np.where(direct, chance, 1)), 0)
-        base = np.where(frequent, np.log10((count + 1) / (self.total + self.kinds + 1)), 0)
-
-        number = len(bounds) - 1
-        rows = row + np.arange(number)
-        sizes = np.diff(bounds)
-        none = np.zeros(number, np.int64)
-        add = [np.add.reduceat(x, bounds[:-1]) for x in (frequent.astype(np.int64), base, score)]
-        # The word of a text's own row only spreads these rows over the join.
-        yield _parts(rows, ids, mix(rows.astype(np.uint64)), none, none, sizes, *add)
-
-        left = np.flatnonzero(~frequent)
-        if len(left):
-            owner = np.repeat(np.arange(number), sizes)[left]
-            keys = pd.DataFrame({"owner": owner, "word": own[left], "times": 1, "alone": ~direct[left]})
-            rare = keys.groupby(["owner", "word"], sort=False, as_index=False).sum()
-            owner, none = rare["owner"].to_numpy(), np.zeros(len(rare), np.int64)
-            zero = none.astype(float)
-            yield _parts(rows[owner], None, rare["word"].to_numpy(), rare["times"].to_numpy(), rare["alone"].to_numpy().astype(np.int64), none, none, zero, zero)
-
-
-def _parts(rows, ids, words, times, alone, sizes, known, base, score) -> pa.RecordBatch:
-    ids = pa.nulls(len(rows), pa.int64()) if ids is None else ids
-    columns = [rows, ids, words.astype(np.uint64).view(np.int64), times, alone, sizes, known, base, score]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [field.split()[0] for field in PARTS.split(", ")])
+        context = np.empty_like(count)
+        context[1:] = count[:-1]
+        context[first] = count[end]
+        share = np.where(paired > 0, paired / np.maximum(context, 1), 0.0)
+        often = np.flatnonzero(paired == self.least)
+        steps = singles.steps(np.where(before[often] == START, END, before[often]))
+        share[often] = np.minimum(doubles.at_least(doubles.steps(pairs(before[often], words[often]))) / singles.at_least(steps + 1), 1)
+
+        size = max(self.total + self.kinds, 1)
+        alone = np.where(count > 0, count, max(self.kinds, 1)) / size
+        score = np.log10(PAIR_SHARE * share + (1 - PAIR_SHARE) * alone)
+        base = np.log10((count + 1) / (self.total + self.kinds + 1))
+        return np.diff(bounds), *(np.add.reduceat(x, first) for x in ((count > 0).astype(np.int64), base, score))

@@ -136,6 +136,29 @@ def test_text_scores_against_direct_counts(docs):
         assert r.score < 0
 
 
+def test_text_scores_count_pairs_too_rare_for_the_filter(spark, monkeypatch):
+    # Made-up texts; from 41 tokens on, pairs need a larger count than any has here.
+    texts = ["a b c d", "a b d c", "b a a c", "c d a b", "d d d b", "a b a e", "", None, "e f", "b c zz a"]
+    tokens = {i: [*_words(t), None] for i, t in enumerate(texts)}
+    learnt = [own for i, own in tokens.items() if i < 9]
+    counts = Counter(w for own in learnt for w in own)
+    pairs = Counter(p for own in learnt for p in zip([None, *own], own, strict=False))
+    total, kinds = sum(counts.values()), len(counts)
+    monkeypatch.setattr("tabflow.llm.language_model.FILTERED", 4)
+    monkeypatch.setattr("tabflow.llm.language_model.COUNTED", 10)
+    monkeypatch.setattr("tabflow.llm.language_model.CHUNK", 12)
+    assert max(pairs.values()) < total / 4
+
+    scored = text_scores(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2), F.col("doc_id") < 9)
+    found = {r.doc_id: r.score for r in scored.collect()}
+    for i, own in tokens.items():
+        chances = [
+            0.1 * pairs[before, w] / max(counts[before], 1) + 0.9 * (counts[w] or kinds) / (total + kinds)
+            for before, w in zip([None, *own], own, strict=False)
+        ]
+        assert found[i] == pytest.approx(np.log10(chances).sum())
+
+
 def test_neighbours_against_brute_force(spark):
     # Random directions have no clusters that would help an index.
     vectors = np.random.default_rng(2).normal(size=(3000, 64))
