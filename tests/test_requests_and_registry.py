@@ -93,6 +93,18 @@ def test_counting_rejections_reads_each_field_once(spark):
     assert _field_reads(counted) <= 2 * 10
 
 
+def test_text_fields_are_told_from_numbers_without_casting_each(spark):
+    t0 = datetime(2026, 1, 5)
+    # Made-up request bodies: a number too large for a double, and strings that look like one or have escapes.
+    titles = ["1e400", '"Infinity"', r'"\"\u00e9\\"', "7", "null"]
+    body = '{"Pclass": 3, "Sex": "male", "Age": "2e1", "SibSp": "\\t1", "Parch": 0, "Fare": 7, "Embarked": "S", "FamilySize": 2, "IsSolo": 0, "Title": %s}'
+    checked = validate_requests(_requests(spark, [(i, "a", t0, t0, body % title) for i, title in enumerate(titles)]))
+    found = {r.request_id: (r.error, r.Title, r.Age, r.SibSp) for r in checked.collect()}
+    bad = ("Title", None, None, None)
+    assert found == {0: bad, 1: (None, "Infinity", 20.0, 1), 2: (None, '"é\\', 20.0, 1), 3: bad, 4: bad}
+    assert _field_reads(checked) <= 10 + 3  # ten fields, and the kinds of three texts
+
+
 def test_client_summary_counts_repeats(spark):
     t0, t1 = datetime(2026, 1, 5, 10, 0, 0), datetime(2026, 1, 5, 10, 30, 0)
     df = _requests(spark, [(1, "a", t0, t0, GOOD), (1, "a", t0, t1, GOOD), (2, "a", t0, t1, "null")])
